@@ -108,17 +108,17 @@ def read_published(spark: SparkSession, path: str, schema: StructType | None = N
 
 
 def write_version(df: DataFrame, path: str, version: str,
-                  partition_by: list[str] | None = None) -> None:
+                  partition_by: list[str] | None = None, replace: bool = False) -> None:
     """Write one complete version of a table into ``path/version=<label>``.
 
-    Other versions are untouched.  Writing the same label again replaces only
-    that version, so a retried micro-batch that reuses its batch id is
-    idempotent.
+    Other versions are untouched.  A new label must not exist yet; with
+    ``replace`` a retried streaming micro-batch rewrites the version its own
+    batch id names, which keeps the batch idempotent.
     """
-    (df.withColumn("version", F.lit(version))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("version", *(partition_by or []))
-     .parquet(path))
+    writer = df.write.mode("overwrite" if replace else "errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{path}/version={version}")
 
 
 def publish_slices(df: DataFrame, path: str, reporting: DataFrame | Iterable[str],
