@@ -126,7 +126,7 @@ def hhmmss_seconds(c: str | Column) -> Column:
 
 def yyyymmdd_date(c: str | Column) -> Column:
     """Integer date ``yyyymmdd`` to a date; NULL if not a valid date."""
-    return F.try_to_date(F.lpad(col_or(c).cast("string"), 8, "0"), F.lit("yyyyMMdd"))
+    return F.try_to_date(F.lpad(col_or(c).cast("string"), 8, "0"), "yyyyMMdd")
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:
