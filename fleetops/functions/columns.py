@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 __all__ = [
     "col_or", "name_key", "release_label", "major_version", "pages_to_mb",
     "max_size_text", "growth_text", "quoted_text", "client_address",
-    "ntz_to_instant", "instant_to_ntz", "ts_literal", "hhmmss_seconds",
+    "ntz_micros", "ntz_to_instant", "instant_to_ntz", "ts_literal", "hhmmss_seconds",
     "yyyymmdd_date", "seconds_between", "ieq", "RELEASE_PREFIXES",
     "SYSTEM_DATABASES", "FAILED_LOGIN_PREFIX",
 ]
@@ -105,11 +105,24 @@ def ts_literal(value: dt.datetime) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
+def ntz_micros(c: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock ``timestamp_ntz``.
+
+    Built from the date and time-of-day fields, which never involve the
+    session time zone (casting to ``timestamp`` would, and would shift
+    across daylight-saving changes).
+    """
+    t = col_or(c)
+    days = F.date_diff(F.to_date(t), F.lit(_EPOCH.date()))
+    secs = F.date_part(F.lit("SECOND"), t)
+    return (days.cast("bigint") * 86_400_000_000 + F.hour(t).cast("bigint") * 3_600_000_000
+            + F.minute(t).cast("bigint") * 60_000_000 + (secs * 1_000_000).cast("bigint"))
+
+
 def ntz_to_instant(c: str | Column) -> Column:
     """Read a wall-clock time as the same instant in UTC, whatever the session
     time zone; streaming watermarks and ``window`` need ``timestamp``."""
-    micros = F.timestamp_diff("MICROSECOND", ts_literal(_EPOCH), col_or(c))
-    return F.timestamp_micros(micros)
+    return F.timestamp_micros(ntz_micros(c))
 
 
 def instant_to_ntz(c: str | Column) -> Column:
@@ -132,7 +145,5 @@ def yyyymmdd_date(c: str | Column) -> Column:
 def seconds_between(start: str | Column, end: str | Column) -> Column:
     """Second boundaries crossed from ``start`` to ``end``: both are truncated
     to whole seconds first, so 23:59:59.9 to 00:00:00.1 is one second."""
-    epoch = ts_literal(_EPOCH)
-    s = F.timestamp_diff("MICROSECOND", epoch, col_or(start))
-    e = F.timestamp_diff("MICROSECOND", epoch, col_or(end))
+    s, e = ntz_micros(start), ntz_micros(end)
     return F.floor(e / 1_000_000) - F.floor(s / 1_000_000)

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetops.functions.columns import FAILED_LOGIN_PREFIX, major_version, ts_literal
+from fleetops.functions.columns import FAILED_LOGIN_PREFIX, major_version, ntz_micros
 
 #: Audit-log constants of a failed-login event.
 FAILED_LOGIN_ERRNR = 78999
@@ -68,10 +66,9 @@ def number_log_lines(parsed: DataFrame, order=("log_date", "file_name", "line_no
     numbered by a window.  Since time leads the order, this equals one
     global row_number.
     """
-    epoch = ts_literal(dt.datetime(1970, 1, 1))
     lines = parsed.select(
         "*", F.to_date("log_date").alias("_day"),
-        F.floor(F.timestamp_diff("MICROSECOND", epoch, F.col("log_date")) / 1_000_000).alias("_sec"))
+        F.floor(ntz_micros("log_date") / 1_000_000).alias("_sec"))
     counts = lines.groupBy("server", "_day", "_sec").agg(F.count("*").alias("_n"))
     running = Window.partitionBy("server", "_day").orderBy("_sec").rowsBetween(
         Window.unboundedPreceding, -1)

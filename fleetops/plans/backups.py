@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetops.functions.columns import ts_literal
+from fleetops.functions.columns import ntz_micros, ts_literal
 from fleetops.operators import backups as ops
 from fleetops.operators.catalog import (apply_exclusions, backup_path, current_rows,
                                         exclusion_list, resolve_settings)
@@ -147,7 +147,7 @@ def backup_duration_p95(spark: SparkSession, root: str, accuracy: int = 10000) -
     10000 the returned value's rank is within 0.01% of the exact one.
     """
     sets = ops.distinct_sets(read_table(spark, root, "backup_history"))
-    dur = (F.timestamp_diff("MICROSECOND", "backup_start_date", "backup_finish_date") / 1e6)
+    dur = (ntz_micros("backup_finish_date") - ntz_micros("backup_start_date")) / 1e6
     return (sets.where(F.col("backup_finish_date").isNotNull())
             .select("server", "type", dur.alias("d"))
             .groupBy("server", "type")

@@ -115,7 +115,8 @@ def write_version(df: DataFrame, path: str, version: str,
     ``replace`` a retried streaming micro-batch rewrites the version its own
     batch id names, which keeps the batch idempotent.
     """
-    writer = df.write.mode("overwrite" if replace else "errorifexists")
+    writer = df.write.mode("overwrite" if replace else "errorifexists") \
+        .option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{path}/version={version}")
