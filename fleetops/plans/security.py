@@ -226,3 +226,22 @@ WHERE CASE WHEN major IS NULL OR major >= 11 THEN authentication_type_desc = 'IN
            ELSE coalesce(issqluser, false) AND sid IS NOT NULL AND sid <> '\\x00'::BLOB AND octet_length(sid) <= 16 END
   AND NOT EXISTS (SELECT 1 FROM principals l WHERE l.scope = 'SERVER' AND l.server = u.server AND l.sid = u.sid)
 """
+
+
+def append_audit_log(spark: SparkSession, root: str, audit_log: str | None = None,
+                     now: dt.datetime | None = None, actor: str = ops.DEFAULT_ACTOR) -> DataFrame:
+    """Append the night's warnings to the shared audit log and return them as
+    stored: new failed logins (``LOGON_ERRORS``) and databases whose last
+    backup is stale (``BACKUP_CHECK``); columns a source lacks are NULL."""
+    from fleetops.plans import backups
+    from fleetops.plans.common import append_audit_log as append, audit_rows
+    from fleetops.session import scratch_path
+    now = run_time(spark, root, now)
+    audit_log = audit_log or scratch_path(spark, "audit_log")
+    harvest_failed_logins(spark, root, audit_log, actor, now)
+    stale = backups.backup_coverage(spark, root, now).where(F.col("is_stale")).select(
+        "server", F.lit(now).cast("timestamp_ntz").alias("action_time"), F.col("database_name").alias("db"),
+        F.concat(F.lit("no backup since "), F.coalesce(F.col("last_backup").cast("string"), F.lit("ever")))
+        .alias("message"))
+    append(audit_rows(stale, source="BACKUP_CHECK", type_="WARNING", errnr=78998, actor=actor), audit_log)
+    return spark.read.schema(_audit_schema()).parquet(audit_log).drop("log_day")

@@ -184,3 +184,40 @@ def append_rolling(existing: DataFrame, new: DataFrame, ts: str, days: int,
                          | (F.col(ts) >= cutoff)).drop("_reporting")
     fresh = new.where(F.col(ts).isNull() | (F.col(ts) >= cutoff))
     return kept.unionByName(fresh)
+
+
+def align_schema(df: DataFrame, schema: StructType, defaults: dict | None = None) -> DataFrame:
+    """Select exactly the columns of ``schema``: missing ones are added (with
+    a default when given, else NULL) and surplus ones dropped."""
+    from pyspark.sql import Column
+    defaults = defaults or {}
+    have = set(df.columns)
+    cols = []
+    for field in schema.fields:
+        if field.name in have:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        else:
+            value = defaults.get(field.name)
+            expr = value if isinstance(value, Column) else F.lit(value)
+            cols.append(expr.cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
+def upsert_versions(registry: DataFrame, deployed: DataFrame, now: dt.datetime) -> DataFrame:
+    """Registry of deployed procedure versions, keyed by (server, name).
+
+    A new name is inserted with ``version``, ``created`` and ``procvers``;
+    a known name only gets the new ``procvers`` and ``modified`` time.  The
+    caller writes the result to a new location.
+    """
+    r = registry.alias("r")
+    d = deployed.select("server", "tab_proc_name", "version", "procvers").alias("d")
+    j = r.join(d, ["server", "tab_proc_name"], "full_outer")
+    stamp = F.lit(now).cast("timestamp_ntz")
+    known = F.col("r.created").isNotNull() | F.col("r.version").isNotNull()
+    return j.select(
+        "server", "tab_proc_name",
+        F.when(known, F.col("r.version")).otherwise(F.col("d.version")).alias("version"),
+        F.when(known, F.col("r.created")).otherwise(stamp).alias("created"),
+        F.when(F.col("d.procvers").isNotNull() & known, stamp).otherwise(F.col("r.modified")).alias("modified"),
+        F.coalesce(F.col("d.procvers"), F.col("r.procvers")).alias("procvers"))
