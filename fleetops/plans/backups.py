@@ -119,7 +119,7 @@ def backup_gap_report(spark: SparkSession, root: str, now: dt.datetime | None =
     """Longest stretch without a full or differential backup per database,
     including the open stretch up to ``now``."""
     now = run_time(spark, root, now)
-    sets = ops.distinct_sets(read_table(spark, root, "backup_history"))
+    sets = ops.distinct_sets(read_table(spark, root, "backup_history"), "is_copy_only")
     base = (sets.where(F.col("type").isin("D", "I") & (F.col("is_copy_only") == F.lit(False)))
             .select("server", F.lower("database_name").alias("database_name"), "backup_start_date"))
     gaps = ops.max_gaps(base, ["server", "database_name"], "backup_start_date", now)
@@ -131,7 +131,8 @@ def backup_gap_report(spark: SparkSession, root: str, now: dt.datetime | None =
 
 def daily_backup_volume(spark: SparkSession, root: str) -> DataFrame:
     """Backup count and bytes per server, day and type."""
-    sets = ops.distinct_sets(read_table(spark, root, "backup_history"))
+    sets = ops.distinct_sets(read_table(spark, root, "backup_history"), "backup_size", "is_copy_only",
+                             "backup_finish_date")
     return (sets.groupBy("server", F.to_date("backup_start_date").alias("day"), "type")
             .agg(F.count("*").alias("backups"),
                  F.sum("backup_size").cast("bigint").alias("total_bytes"),
@@ -146,7 +147,7 @@ def backup_duration_p95(spark: SparkSession, root: str, accuracy: int = 10000) -
     a third of all sets is combined map-side like any other; with accuracy
     10000 the returned value's rank is within 0.01% of the exact one.
     """
-    sets = ops.distinct_sets(read_table(spark, root, "backup_history"))
+    sets = ops.distinct_sets(read_table(spark, root, "backup_history"), "backup_finish_date")
     dur = (ntz_micros("backup_finish_date") - ntz_micros("backup_start_date")) / 1e6
     return (sets.where(F.col("backup_finish_date").isNotNull())
             .select("server", "type", dur.alias("d"))
