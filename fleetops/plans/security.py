@@ -228,7 +228,7 @@ WHERE CASE WHEN major IS NULL OR major >= 11 THEN authentication_type_desc = 'IN
 """
 
 
-def append_audit_log(spark: SparkSession, root: str, audit_log: str | None = None,
+def audit_log_warnings(spark: SparkSession, root: str, audit_log: str | None = None,
                      now: dt.datetime | None = None, actor: str = ops.DEFAULT_ACTOR) -> DataFrame:
     """Append the night's warnings to the shared audit log and return them as
     stored: new failed logins (``LOGON_ERRORS``) and databases whose last

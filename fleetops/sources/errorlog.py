@@ -16,21 +16,29 @@ from pyspark.sql import functions as F
 LINE_PATTERN = r"(?s)^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d\.\d{2}) ([^ ]+) +(.*)$"
 
 
-def _part(i: int) -> Column:
-    return F.regexp_extract(F.col("line"), LINE_PATTERN, i)
-
-
 def with_parsed(lines: DataFrame) -> DataFrame:
-    """Add ``log_date, process_info, log_text`` (NULL for malformed lines)."""
-    ts = F.try_make_timestamp_ntz(
-        _part(1).try_cast("int"), _part(2).try_cast("int"), _part(3).try_cast("int"),
-        _part(4).try_cast("int"), _part(5).try_cast("int"), _part(6).try_cast("decimal(8,6)"))
-    ok = F.col("line").rlike(LINE_PATTERN)
+    """Add ``log_date, process_info, log_text`` (NULL for malformed lines).
+
+    One regular-expression match validates the layout; the fields are then
+    cut at fixed positions (the timestamp is always 22 characters), which is
+    far cheaper than extracting every group with its own regex evaluation.
+    """
+    line = F.col("line")
+    ok = line.rlike(LINE_PATTERN)
+
+    def num(pos: int, length: int, type_: str = "int") -> Column:
+        return F.substring(line, pos, length).try_cast(type_)
+
+    ts = F.try_make_timestamp_ntz(num(1, 4), num(6, 2), num(9, 2), num(12, 2), num(15, 2),
+                                  num(18, 5, "decimal(8,6)"))
+    rest = F.substr(line, F.lit(24), F.length(line))
+    token = F.substring_index(rest, " ", 1)
+    text = F.ltrim(F.substr(rest, F.length(token) + 1, F.length(rest)))
     return lines.select(
         "*",
         F.when(ok, ts).alias("log_date"),
-        F.when(ok, _part(7)).alias("process_info"),
-        F.when(ok, _part(8)).alias("log_text"))
+        F.when(ok, token).alias("process_info"),
+        F.when(ok, text).alias("log_text"))
 
 
 def parse_errorlog(lines: DataFrame) -> DataFrame:
