@@ -14,6 +14,7 @@ from fleetops.operators.catalog import current_rows
 from fleetops.plans.common import append_audit_log, log_failure, run_time
 from fleetops.sources import errorlog, sinks
 from fleetops.sources.schemas import AUDIT_LOG
+from fleetops.session import shared_dir
 from fleetops.sources.tables import read_table
 
 
@@ -52,7 +53,11 @@ def harvest_failed_logins(spark: SparkSession, root: str, audit_log: str | None
     try:
         logged = sinks.read_or_empty(spark, audit_log, _audit_schema())
         new = ops.new_log_entries(events, logged)
-        new = new.checkpoint()  # the audit log is read and appended by one job
+        # The audit log is both read and appended: cut the lineage first
+        # (reliable checkpoint in the shared folder) so the append never
+        # races the read of the same path.
+        shared_dir(spark)
+        new = new.checkpoint()
         append_audit_log(new, audit_log)
         return new
     except Exception as error:

@@ -26,3 +26,11 @@ def test_harvest(spark, root):
     cols = ["server", "action_time", "db", "message", "errnr", "type", "source", "loginame", "usrname"]
     assert_same(security.harvest_failed_logins(spark, root), root,
                 security.HARVEST_FAILED_LOGINS_SQL, cols)
+
+
+def test_harvest_rerun_adds_nothing(spark, sf001, tmp_path):
+    log = str(tmp_path / "audit")
+    first = security.harvest_failed_logins(spark, sf001, audit_log=log).count()
+    assert first > 0
+    assert security.harvest_failed_logins(spark, sf001, audit_log=log).count() == 0
+    assert spark.read.parquet(log).count() == first
