@@ -180,7 +180,7 @@ def backup_run_report(spark: SparkSession, root: str, now: dt.datetime | None =
                     F.coalesce("uncollected", F.array().cast("array<string>")).alias("uncollected")))
 
 
-# Reference SQL (DuckDB) for the jobs above, written in a different form from
+# Check queries (DuckDB) for the jobs above, written in a different form from
 # the Spark plans: correlated MAX subqueries instead of joins to aggregates.
 
 CURRENT_CATALOG_SQL = """

@@ -154,7 +154,7 @@ def security_audit(spark: SparkSession, root: str, assemblies: DataFrame | None
     return out
 
 
-# Reference SQL (DuckDB).  Lines are parsed with DuckDB's regex engine and
+# Check queries (DuckDB).  Lines are parsed with DuckDB's regex engine and
 # its timestamp cast, independently of the Spark parser.
 
 PARSED_LOG_SQL = r"""

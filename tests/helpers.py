@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL in DuckDB over the same Parquet
+"""Comparison helpers: run check queries in DuckDB over the same Parquet
 tables and compare with a Spark result as multisets of rows."""
 
 from __future__ import annotations

@@ -18,7 +18,7 @@ def root(request):
     (security.approx_failed_login_users, security.APPROX_FAILED_LOGIN_USERS_SQL),
     (security.orphaned_users, security.ORPHANED_USERS_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
-def test_against_reference_sql(spark, root, job, sql):
+def test_against_check_query(spark, root, job, sql):
     assert_same(job(spark, root), root, sql)
 
 
