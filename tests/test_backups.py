@@ -43,3 +43,20 @@ def test_backup_gap_report(spark, root):
 
 def test_daily_backup_volume(spark, root):
     assert_same(backups.daily_backup_volume(spark, root), root, backups.DAILY_BACKUP_VOLUME_SQL)
+
+
+def test_backup_duration_p95_rank_bounds(spark, sf001):
+    from pyspark.sql import functions as F
+    from fleetops.functions.columns import ntz_micros
+    got = {(r.server, r.type): r for r in backups.backup_duration_p95(spark, sf001).collect()}
+    sets = backups.read_table(spark, sf001, "backup_history").dropDuplicates(["backup_set_id"]) \
+        .where(F.col("backup_finish_date").isNotNull())
+    d = (ntz_micros("backup_finish_date") - ntz_micros("backup_start_date")) / 1e6
+    groups = sets.groupBy("server", "type").agg(F.sort_array(F.collect_list(d)).alias("v")).collect()
+    assert len(groups) == len(got)
+    for g in groups:
+        r = got[(g.server, g.type)]
+        n = len(g.v)
+        assert r.sets == n
+        ranks = [i + 1 for i, x in enumerate(g.v) if abs(x - r.p95_seconds) < 1e-9]
+        assert any(abs(rk - 0.95 * n) <= max(1, 0.01 * n) for rk in ranks)
