@@ -22,7 +22,7 @@ JOBS = [
     capacity.missing_files, capacity.capacity_plan, schedules.job_schedules, schedules.managed_jobs,
     schedules.schedule_restore_plan, schedules.schedule_drift_summary, schedules.schedule_calendar,
     schedules.missed_backup_runs, fleet.classify_release, fleet.release_inventory,
-    fleet.resolve_settings, fleet.fleet_health_summary,
+    fleet.resolve_settings, fleet.fleet_health_summary, fleet.setting_outliers,
 ]
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
