@@ -140,12 +140,24 @@ LAST_BACKUP_COLUMNS = ["server", "database_name", "last_backup", "sets"]
 
 
 def last_backup_stream(backups: DataFrame, target: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, copies_within: str | None = None) -> StreamingQuery:
     """Keep each database's newest non-log backup and its number of distinct
-    non-log sets.  Copies of a set are dropped by ``backup_set_id`` (state in
-    the state store); the aggregate emits the full value of every key it
-    updated, and the batch replaces those keys' rows."""
-    sets = (backups.dropDuplicates(["backup_set_id"]).where(F.col("type") != "L")
+    non-log sets.
+
+    Copies of a set are dropped by ``backup_set_id``.  By default every id
+    ever seen stays in the state store, which is exact whenever a copy
+    arrives; with ``copies_within`` (e.g. ``"14 days"``) ids are forgotten
+    once event time passes that delay, bounding the state when collectors
+    only resend recent sets.  The aggregate emits the full value of every key
+    it updated, and the batch replaces those keys' rows.
+    """
+    if copies_within:
+        deduped = (backups.withColumn(EVENT_TIME, ntz_to_instant("backup_start_date"))
+                   .withWatermark(EVENT_TIME, copies_within)
+                   .dropDuplicatesWithinWatermark(["backup_set_id"]))
+    else:
+        deduped = backups.dropDuplicates(["backup_set_id"])
+    sets = (deduped.where(F.col("type") != "L")
             .groupBy("server", F.lower("database_name").alias("database_name"))
             .agg(F.max("backup_start_date").alias("last_backup"), F.count("*").alias("sets")))
 
