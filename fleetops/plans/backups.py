@@ -156,9 +156,12 @@ def backup_duration_p95(spark: SparkSession, root: str, accuracy: int = 10000) -
                  F.percentile_approx("d", 0.95, accuracy).alias("p95_seconds")))
 
 
-def backup_run_report(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
+def backup_run_report(spark: SparkSession, root: str, now: dt.datetime | None = None,
+                      services: DataFrame | None = None, cubes: DataFrame | None = None) -> DataFrame:
     """Nightly backup report, one row per server: last run's duration, runs
-    kept in the 14-day window, folder status and uncollected folders."""
+    kept in the 14-day window, folder status and uncollected folders.  Given
+    the hosts' ``services`` and ``cubes``, it also counts the cube backups
+    assigned to each server."""
     now = run_time(spark, root, now)
     rolling = backup_durations_rolling(spark, root, now)
     w_last = rolling.groupBy("server").agg(
@@ -169,7 +172,16 @@ def backup_run_report(spark: SparkSession, root: str, now: dt.datetime | None =
     status = backup_folder_status(spark, root, now)
     unc = uncollected_folders(spark, root).groupBy("server").agg(
         F.sort_array(F.collect_set("folder")).alias("uncollected"))
-    return (status.join(w_last, "server", "left").join(unc, "server", "left")
+    report = status.join(w_last, "server", "left").join(unc, "server", "left")
+    if services is not None and cubes is not None:
+        assigned = ops.assign_cube_backups(ops.service_instances(services), cubes,
+                                           read_table(spark, root, "fleet_servers"),
+                                           _backup_paths(spark, root), now)
+        report = report.join(assigned.where(F.col("status") == "ok").groupBy("server")
+                             .agg(F.count("*").alias("cube_backups")), "server", "left")
+    else:
+        report = report.withColumn("cube_backups", F.lit(None).cast("bigint"))
+    return (report
             .select("server", "status", "action", "checked_at",
                     F.coalesce("runs_14d", F.lit(0)).alias("runs_14d"),
                     F.coalesce("unfinished_14d", F.lit(0)).alias("unfinished_14d"),
@@ -177,7 +189,8 @@ def backup_run_report(spark: SparkSession, root: str, now: dt.datetime | None =
                     F.col("last_run.start_time").alias("last_start_time"),
                     F.col("last_run.end_time").alias("last_end_time"),
                     F.col("last_run.seconds").alias("last_seconds"),
-                    F.coalesce("uncollected", F.array().cast("array<string>")).alias("uncollected")))
+                    F.coalesce("uncollected", F.array().cast("array<string>")).alias("uncollected"),
+                    "cube_backups"))
 
 
 # Check queries (DuckDB) for the jobs above, written in a different form from

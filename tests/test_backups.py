@@ -60,3 +60,18 @@ def test_backup_duration_p95_rank_bounds(spark, sf001):
         assert r.sets == n
         ranks = [i + 1 for i, x in enumerate(g.v) if abs(x - r.p95_seconds) < 1e-9]
         assert any(abs(rk - 0.95 * n) <= max(1, 0.01 * n) for rk in ranks)
+
+
+def test_backup_run_report_counts_cube_backups(spark, sf001):
+    servers = [r.server for r in backups.read_table(spark, sf001, "fleet_servers").collect()]
+    host, inst = servers[0].split("\\")[0], servers[0]
+    name = "MSSQL$" + inst.split("\\")[1] if "\\" in inst else "MSSQLSERVER"
+    cube_service = "MSOLAP$" + inst.split("\\")[1] if "\\" in inst else "MSSQLServerOLAPService"
+    services = spark.createDataFrame([(host, name, "Running"), (host, cube_service, "Running")],
+                                     "host string, name string, status string")
+    cubes = spark.createDataFrame([(host, inst, "sales"), (host, inst, "stock")],
+                                  "host string, instance string, cube_name string")
+    report = {r.server: r for r in backups.backup_run_report(spark, sf001, services=services,
+                                                             cubes=cubes).collect()}
+    assert report[inst].cube_backups == 2
+    assert len(report) == len(servers)
