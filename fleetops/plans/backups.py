@@ -156,6 +156,19 @@ def backup_duration_p95(spark: SparkSession, root: str, accuracy: int = 10000) -
                  F.percentile_approx("d", 0.95, accuracy).alias("p95_seconds")))
 
 
+def cube_backup_assignments(spark: SparkSession, root: str, services: DataFrame, cubes: DataFrame,
+                            now: dt.datetime | None = None) -> DataFrame:
+    """Nightly cube backup plan: each cube instance found in the hosts'
+    running ``services`` (``host, name, status``) is assigned to a database
+    instance, and each of its ``cubes`` (``host, instance, cube_name``) gets a
+    backup file name under that server's backup path.  Cube instances
+    without a database instance to take them are kept with status
+    ``unassigned``."""
+    now = run_time(spark, root, now)
+    return ops.assign_cube_backups(ops.service_instances(services), cubes,
+                                   read_table(spark, root, "fleet_servers"), _backup_paths(spark, root), now)
+
+
 def backup_run_report(spark: SparkSession, root: str, now: dt.datetime | None = None,
                       services: DataFrame | None = None, cubes: DataFrame | None = None) -> DataFrame:
     """Nightly backup report, one row per server: last run's duration, runs
@@ -174,9 +187,7 @@ def backup_run_report(spark: SparkSession, root: str, now: dt.datetime | None =
         F.sort_array(F.collect_set("folder")).alias("uncollected"))
     report = status.join(w_last, "server", "left").join(unc, "server", "left")
     if services is not None and cubes is not None:
-        assigned = ops.assign_cube_backups(ops.service_instances(services), cubes,
-                                           read_table(spark, root, "fleet_servers"),
-                                           _backup_paths(spark, root), now)
+        assigned = cube_backup_assignments(spark, root, services, cubes, now)
         report = report.join(assigned.where(F.col("status") == "ok").groupBy("server")
                              .agg(F.count("*").alias("cube_backups")), "server", "left")
     else:

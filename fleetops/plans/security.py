@@ -133,6 +133,16 @@ def orphaned_users(spark: SparkSession, root: str, target: str | None = None,
     return out
 
 
+def unsafe_assemblies(spark: SparkSession, root: str, assemblies: DataFrame) -> DataFrame:
+    """User-defined assemblies of readable databases whose permission set is
+    not safe, from an assembly inventory (``server, db_name, name,
+    permission_set_desc, is_user_defined``)."""
+    readable = ops.readable_databases(current_rows(read_table(spark, root, "database_observations")))
+    inv = assemblies.join(readable.select("server", F.col("name").alias("db_name")),
+                          ["server", "db_name"], "left_semi")
+    return ops.unsafe_assemblies(inv)
+
+
 def security_audit(spark: SparkSession, root: str, assemblies: DataFrame | None = None,
                    target: str | None = None, now: dt.datetime | None = None) -> DataFrame:
     """Nightly security findings per server: orphaned users and, when an
@@ -145,7 +155,7 @@ def security_audit(spark: SparkSession, root: str, assemblies: DataFrame | None
         F.col("user_name").alias("object_name"), F.hex("sid").alias("detail"))
     out = users
     if assemblies is not None:
-        out = out.unionByName(ops.unsafe_assemblies(assemblies).select(
+        out = out.unionByName(unsafe_assemblies(spark, root, assemblies).select(
             "server", F.lit("unsafe_assembly").alias("finding"), "db_name",
             F.col("name").alias("object_name"), F.col("permission_set_desc").alias("detail")))
     if target:

@@ -210,11 +210,11 @@ def upsert_versions(registry: DataFrame, deployed: DataFrame, now: dt.datetime)
     a known name only gets the new ``procvers`` and ``modified`` time.  The
     caller writes the result to a new location.
     """
-    r = registry.alias("r")
+    r = registry.withColumn("_registered", F.lit(True)).alias("r")
     d = deployed.select("server", "tab_proc_name", "version", "procvers").alias("d")
     j = r.join(d, ["server", "tab_proc_name"], "full_outer")
     stamp = F.lit(now).cast("timestamp_ntz")
-    known = F.col("r.created").isNotNull() | F.col("r.version").isNotNull()
+    known = F.col("r._registered").isNotNull()
     return j.select(
         "server", "tab_proc_name",
         F.when(known, F.col("r.version")).otherwise(F.col("d.version")).alias("version"),

@@ -182,6 +182,17 @@ def test_upsert_versions_keeps_created(spark):
     assert (got["q"].version, got["q"].created) == ("1.0", T(2026, 12, 1))
 
 
+def test_upsert_versions_registered_name_without_dates(spark):
+    # A registered procedure whose version and creation time were never
+    # filled in is still known: it keeps its empty version.
+    reg = spark.createDataFrame([("s", "p", None, None, None, "a")],
+                                "server string, tab_proc_name string, version string, created timestamp_ntz, "
+                                "modified timestamp_ntz, procvers string")
+    dep = spark.createDataFrame([("s", "p", "2.0", "b")],
+                                "server string, tab_proc_name string, version string, procvers string")
+    (row,) = sinks.upsert_versions(reg, dep, T(2026, 12, 1)).collect()
+    assert (row.version, row.created, row.modified, row.procvers) == (None, None, T(2026, 12, 1), "b")
+
 def test_init_history_writes_once(spark, tmp_path):
     path = str(tmp_path / "h")
     snap = spark.createDataFrame([("s", 1)], "server string, v int")
