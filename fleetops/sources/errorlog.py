@@ -16,15 +16,9 @@ from pyspark.sql import functions as F
 LINE_PATTERN = r"(?s)^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d\.\d{2}) ([^ ]+) +(.*)$"
 
 
-def with_parsed(lines: DataFrame) -> DataFrame:
-    """Add ``log_date, process_info, log_text`` (NULL for malformed lines).
-
-    One regular-expression match validates the layout; the fields are then
-    cut at fixed positions (the timestamp is always 22 characters), which is
-    far cheaper than extracting every group with its own regex evaluation.
-    """
-    line = F.col("line")
-    ok = line.rlike(LINE_PATTERN)
+def _fields(line: Column) -> tuple[Column, Column, Column]:
+    """``log_date, process_info, log_text`` cut at fixed positions (the
+    timestamp is always 22 characters); meaningful for well-formed lines."""
 
     def num(pos: int, length: int, type_: str = "int") -> Column:
         return F.substring(line, pos, length).try_cast(type_)
@@ -34,6 +28,26 @@ def with_parsed(lines: DataFrame) -> DataFrame:
     rest = F.substr(line, F.lit(24), F.length(line))
     token = F.substring_index(rest, " ", 1)
     text = F.ltrim(F.substr(rest, F.length(token) + 1, F.length(rest)))
+    return ts, token, text
+
+
+def well_formed(line: str = "line") -> Column:
+    """True for a line with the layout and a valid date and time."""
+    line = F.col(line)
+    ts, _, _ = _fields(line)
+    return line.rlike(LINE_PATTERN) & ts.isNotNull()
+
+
+def with_parsed(lines: DataFrame) -> DataFrame:
+    """Add ``log_date, process_info, log_text`` (NULL for malformed lines).
+
+    One regular-expression match validates the layout; the fields are then
+    cut at fixed positions, which is far cheaper than extracting every group
+    with its own regex evaluation.
+    """
+    line = F.col("line")
+    ok = line.rlike(LINE_PATTERN)
+    ts, token, text = _fields(line)
     return lines.select(
         "*",
         F.when(ok, ts).alias("log_date"),
@@ -43,12 +57,15 @@ def with_parsed(lines: DataFrame) -> DataFrame:
 
 def parse_errorlog(lines: DataFrame) -> DataFrame:
     """Well-formed lines as ``(server, file_name, line_no, log_date,
-    process_info, log_text)``; repeated lines are kept."""
-    return (with_parsed(lines).where(F.col("log_date").isNotNull())
-            .select("server", "file_name", "line_no", "log_date", "process_info", "log_text"))
+    process_info, log_text)``; repeated lines are kept.  The layout is
+    checked once, in the filter; the kept lines are then only cut."""
+    ts, token, text = _fields(F.col("line"))
+    return lines.where(well_formed()).select(
+        "server", "file_name", "line_no", ts.alias("log_date"), token.alias("process_info"),
+        text.alias("log_text"))
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Lines that do not parse, for the quarantine table."""
-    return (with_parsed(lines).where(F.col("log_date").isNull())
+    return (lines.where(~F.coalesce(well_formed(), F.lit(False)))
             .select("server", "file_name", "line_no", "line"))
