@@ -32,7 +32,7 @@ def backup_coverage(spark: SparkSession, root: str, now: dt.datetime | None = No
     dbs = current_rows(read_table(spark, root, "database_observations"))
     dbs = dbs.where((F.upper("state_desc") == "ONLINE") & (F.lower("name") != "tempdb"))
     dbs = apply_exclusions(dbs, exclusion_list(read_table(spark, root, "admin_config"), "backup"))
-    sets = ops.distinct_sets(read_table(spark, root, "backup_history"))
+    sets = read_table(spark, root, "backup_history").select(*ops.SET_COLUMNS)
     joined = ops.last_backup(dbs, sets)
     cutoff = ts_literal(now - dt.timedelta(days=1))
     out = joined.select(
@@ -50,7 +50,7 @@ def last_backup_per_database(spark: SparkSession, root: str) -> DataFrame:
     """Newest non-log backup of every database in the current catalog, any
     state, with ties kept and NULLs for databases never backed up."""
     dbs = current_rows(read_table(spark, root, "database_observations"))
-    sets = ops.distinct_sets(read_table(spark, root, "backup_history"))
+    sets = read_table(spark, root, "backup_history").select(*ops.SET_COLUMNS)
     return ops.last_backup(dbs, sets).select(
         "server", F.col("name").alias("database_name"), "backup_set_id",
         "backup_start_date", "type")
