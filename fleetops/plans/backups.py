@@ -56,6 +56,41 @@ def last_backup_per_database(spark: SparkSession, root: str) -> DataFrame:
         "backup_start_date", "type")
 
 
+#: Default age above which a database's last log backup is late at the
+#: nightly run: log backups run hourly until 22:00, so six hours means several
+#: of the day's last runs left no log backup.
+LOG_BACKUP_MAX_AGE = dt.timedelta(hours=6)
+
+
+def log_backup_lag(spark: SparkSession, root: str, now: dt.datetime | None = None,
+                   max_age: dt.timedelta = LOG_BACKUP_MAX_AGE) -> DataFrame:
+    """How long ago each database that needs log backups had its last one.
+
+    Online databases in FULL or BULK_LOGGED recovery of each server's current
+    catalog, except ``tempdb`` and those on the no-backup list, joined to
+    their newest log backup that belongs to the log chain (copy-only log
+    backups do not).  The newest time is a map-side combined maximum, so
+    copies of a set need no de-duplication.  ``is_late`` flags no such
+    backup or one older than ``max_age`` at the run time.
+    """
+    now = run_time(spark, root, now)
+    dbs = current_rows(read_table(spark, root, "database_observations")).where(
+        (F.upper("state_desc") == "ONLINE") & (F.lower("name") != "tempdb")
+        & F.upper("recovery_model_desc").isin("FULL", "BULK_LOGGED"))
+    dbs = apply_exclusions(dbs, exclusion_list(read_table(spark, root, "admin_config"), "backup"))
+    logs = (read_table(spark, root, "backup_history")
+            .where((F.col("type") == "L") & ~F.coalesce(F.col("is_copy_only"), F.lit(False)))
+            .groupBy("server", F.lower("database_name").alias("db_key"))
+            .agg(F.max("backup_start_date").alias("last_log_backup")))
+    out = dbs.withColumn("db_key", F.lower("name")).join(logs, ["server", "db_key"], "left")
+    hours = (F.lit(ntz_micros(ts_literal(now))) - ntz_micros("last_log_backup")) / 3.6e9
+    return out.select(
+        "server", F.col("name").alias("database_name"), "recovery_model_desc", "last_log_backup",
+        hours.alias("hours_since"),
+        (F.col("last_log_backup").isNull() | (F.col("last_log_backup") < ts_literal(now - max_age)))
+        .alias("is_late"))
+
+
 def backup_run_durations(spark: SparkSession, root: str) -> DataFrame:
     """Duration of each nightly full-backup run from its start and end marks."""
     return ops.run_durations(read_table(spark, root, "backup_run_marks")).drop("started", "ended")
@@ -234,6 +269,27 @@ FROM newest n LEFT JOIN sets s ON s.server = n.server AND lower(s.database_name)
   AND s.backup_start_date = n.nb
 """
 
+LOG_BACKUP_LAG_SQL = f"""
+WITH cur AS ({CURRENT_CATALOG_SQL}),
+dbs AS (
+  SELECT * FROM cur c
+  WHERE upper(c.state_desc) = 'ONLINE' AND lower(c.name) <> 'tempdb'
+    AND upper(c.recovery_model_desc) IN ('FULL', 'BULK_LOGGED')
+    AND NOT EXISTS (SELECT 1 FROM admin_config a WHERE a.server = c.server AND a.kind = 'backup'
+                    AND lower(rtrim(a.definition)) = lower(rtrim(c.name)))
+),
+lagged AS (
+  SELECT d.server, d.name AS database_name, d.recovery_model_desc,
+    (SELECT max(b.backup_start_date) FROM backup_history b
+      WHERE b.server = d.server AND lower(b.database_name) = lower(d.name)
+        AND b.type = 'L' AND NOT coalesce(b.is_copy_only, false)) AS last_log_backup
+  FROM dbs d
+)
+SELECT *, (epoch_us(TIMESTAMP '{{now}}') - epoch_us(last_log_backup)) / 3.6e9 AS hours_since,
+  (last_log_backup IS NULL OR last_log_backup < TIMESTAMP '{{now}}' - INTERVAL 6 HOUR) AS is_late
+FROM lagged
+"""
+
 LAST_BACKUP_PER_DATABASE_SQL = f"""
 WITH cur AS ({CURRENT_CATALOG_SQL}),
 sets AS (SELECT DISTINCT * FROM backup_history),
