@@ -19,6 +19,47 @@ def test_last_backup_per_database(spark, root):
                 backups.LAST_BACKUP_PER_DATABASE_SQL)
 
 
+def test_log_backup_lag(spark, root):
+    assert_same(backups.log_backup_lag(spark, root), root, backups.LOG_BACKUP_LAG_SQL)
+
+
+def test_log_backup_lag_ignores_copy_only_and_log_copies(spark, tmp_path, sf001):
+    # Made-up backup rows for one full-recovery database of the real catalog:
+    # a copy-only log backup is newer than the chain's last log backup, and
+    # the chain's last one is delivered twice.
+    import datetime as dt
+    import shutil
+
+    from pyspark.sql import functions as F
+
+    from fleetops.operators.catalog import current_rows
+    from fleetops.sources.schemas import TABLES
+    from fleetops.sources.tables import read_table
+
+    root = tmp_path / "fleet"
+    root.mkdir()
+    for name in ("fleet_servers", "database_observations", "admin_config"):
+        shutil.copy(f"{sf001}/{name}.parquet", root / f"{name}.parquet")
+    db = (current_rows(read_table(spark, sf001, "database_observations"))
+          .where((F.col("state_desc") == "ONLINE") & (F.col("recovery_model_desc") == "FULL")
+                 & (F.col("database_id") > 4))
+          .orderBy("server", "name").first())
+    chain = dt.datetime(2026, 11, 30, 21, 0)
+    rows = [(9_000_001, db.server, db.name, "L", chain, chain, 1, "x", False),
+            (9_000_001, db.server, db.name, "L", chain, chain, 1, "x", False),
+            (9_000_002, db.server, db.name.upper(), "L", chain + dt.timedelta(hours=2),
+             chain + dt.timedelta(hours=2), 1, "y", True)]
+    extra = spark.createDataFrame(rows, TABLES["backup_history"])
+    merged = read_table(spark, sf001, "backup_history").where(
+        (F.col("server") != db.server) | (F.lower("database_name") != db.name.lower())).unionByName(extra)
+    merged.write.parquet(str(root / "backup_history.parquet"))
+    got = [r for r in backups.log_backup_lag(spark, str(root)).collect()
+           if r.server == db.server and r.database_name == db.name]
+    assert len(got) == 1
+    assert got[0].last_log_backup == chain
+    assert not got[0].is_late
+
+
 def test_backup_run_durations(spark, root):
     assert_same(backups.backup_run_durations(spark, root), root, backups.BACKUP_RUN_DURATIONS_SQL)
 
