@@ -22,8 +22,13 @@ def jobs() -> dict[str, object]:
     for name in MODULES:
         module = importlib.import_module(f"fleetops.plans.{name}")
         for attr, fn in vars(module).items():
-            if (inspect.isfunction(fn) and fn.__module__ == module.__name__ and not attr.startswith("_")
-                    and list(inspect.signature(fn).parameters)[:2] == ["spark", "root"]):
+            if not (inspect.isfunction(fn) and fn.__module__ == module.__name__ and not attr.startswith("_")):
+                continue
+            params = list(inspect.signature(fn).parameters.values())
+            # Jobs that need an inventory frame besides the fleet root are
+            # called from code, not from the command line.
+            if ([p.name for p in params[:2]] == ["spark", "root"]
+                    and all(p.default is not inspect.Parameter.empty for p in params[2:])):
                 found[f"{name}.{attr}"] = fn
     return found
 
