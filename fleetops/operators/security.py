@@ -56,29 +56,57 @@ def new_log_entries(events: DataFrame, logged: DataFrame) -> DataFrame:
     return events.join(relevant, ["server", "action_time", "db", "message"], "left_anti")
 
 
-def number_log_lines(parsed: DataFrame, order=("log_date", "file_name", "line_no", "log_text")) -> DataFrame:
+#: Most copies of one log line that a single task numbers; a larger group of
+#: identical lines is cut into chunks of this size spread over tasks.
+NUMBERING_CHUNK = 1 << 20
+
+
+def number_log_lines(parsed: DataFrame, order=("log_date", "file_name", "line_no", "log_text"),
+                     chunk: int = NUMBERING_CHUNK) -> DataFrame:
     """Number lines from 1 per server and day in time order.
 
     A plain window over ``(server, day)`` would put a busy server's whole day
-    into one task.  Instead lines are counted per second (a map-side
-    combined aggregate), running offsets are taken over at most 86,400
-    seconds per server-day, and only lines within the same second are
-    numbered by a window.  Since time leads the order, this equals one
-    global row_number.
+    into one task.  Instead:
+
+    * identical lines (copies) are first counted, combined map-side, so a
+      group of copies is one row however large it is;
+    * lines are counted per second, and running offsets are taken over at
+      most 86,400 seconds per server-day;
+    * only distinct lines within the same second are ordered by a window,
+      which gives each the number of its first copy;
+    * each distinct line is expanded back into its copies with consecutive
+      numbers; a group larger than ``chunk`` is cut into chunks that are
+      spread over tasks before expanding.
+
+    Since time leads the order, this equals one global row_number.
     """
-    lines = parsed.select(
+    cols = parsed.columns
+    distinct = parsed.groupBy(*cols).agg(F.count("*").alias("_n"))
+    lines = distinct.select(
         "*", F.to_date("log_date").alias("_day"),
         F.floor(ntz_micros("log_date") / 1_000_000).alias("_sec"))
-    counts = lines.groupBy("server", "_day", "_sec").agg(F.count("*").alias("_n"))
+    counts = lines.groupBy("server", "_day", "_sec").agg(F.sum("_n").alias("_n"))
     running = Window.partitionBy("server", "_day").orderBy("_sec").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = counts.select("server", "_day", "_sec",
                             F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("server", "_day", "_sec").orderBy(*order)
-    numbered = lines.withColumn("_rn", F.row_number().over(within))
-    return (numbered.join(offsets, ["server", "_day", "_sec"])
-            .withColumn("line_number", (F.col("_offset") + F.col("_rn")).cast("int"))
-            .drop("_day", "_sec", "_rn", "_offset"))
+    within = Window.partitionBy("server", "_day", "_sec").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    firsts = (lines.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+              .join(offsets, ["server", "_day", "_sec"])
+              .withColumn("_first", F.col("_offset") + F.col("_before") + 1)
+              .select(*cols, "_first", "_n"))
+    small = firsts.where(F.col("_n") <= chunk).withColumn(
+        "_k", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_n") - 1)))
+    spread = int(parsed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    last_chunk = F.floor((F.col("_n") - 1) / chunk).cast("bigint")
+    chunks = (firsts.where(F.col("_n") > chunk)
+              .withColumn("_c", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)))
+              .repartition(spread, "_first", "_c"))
+    big = chunks.withColumn("_k", F.explode(F.sequence(
+        F.col("_c") * chunk, F.least(F.col("_n"), (F.col("_c") + 1) * chunk) - 1))).drop("_c")
+    return (small.unionByName(big)
+            .select(*cols, (F.col("_first") + F.col("_k")).cast("int").alias("line_number")))
 
 
 def readable_databases(current: DataFrame) -> DataFrame:

@@ -34,3 +34,29 @@ def test_harvest_rerun_adds_nothing(spark, sf001, tmp_path):
     assert first > 0
     assert security.harvest_failed_logins(spark, sf001, audit_log=log).count() == 0
     assert spark.read.parquet(log).count() == first
+
+
+def test_number_log_lines_spreads_large_groups_of_copies(spark):
+    # Made-up log lines: one line delivered ten times, another twice in the
+    # same second, an earlier line, one on the next day and another server.
+    import datetime as dt
+
+    from fleetops.operators.security import number_log_lines
+
+    t = dt.datetime(2026, 11, 30, 10, 0, 0, 100000)
+    rows = ([("s", "ERRORLOG", 1, t, "spid5", "same")] * 10
+            + [("s", "ERRORLOG", 2, t, "spid5", "other")] * 2
+            + [("s", "ERRORLOG", 3, dt.datetime(2026, 11, 30, 9, 59, 59), "spid1", "earlier"),
+               ("s", "ERRORLOG", 4, dt.datetime(2026, 12, 1, 0, 0, 1), "spid1", "next day"),
+               ("t", "ERRORLOG", 1, t, "spid5", "same")])
+    df = spark.createDataFrame(rows, "server string, file_name string, line_no bigint, "
+                                     "log_date timestamp_ntz, process_info string, log_text string")
+    want = []
+    for server in ("s", "t"):
+        mine = [r for r in rows if r[0] == server]
+        for day in sorted({r[3].date() for r in mine}):
+            ordered = sorted((r for r in mine if r[3].date() == day), key=lambda r: (r[3], r[1], r[2], r[5]))
+            want += [(server, r[2], n) for n, r in enumerate(ordered, 1)]
+    for chunk in (3, 1 << 20):
+        got = sorted((r.server, r.line_no, r.line_number) for r in number_log_lines(df, chunk=chunk).collect())
+        assert got == sorted(want), chunk
