@@ -175,6 +175,37 @@ def daily_backup_volume(spark: SparkSession, root: str) -> DataFrame:
                  F.count(F.when(F.col("backup_finish_date").isNull(), True)).alias("unfinished")))
 
 
+def backup_size_trend(spark: SparkSession, root: str, now: dt.datetime | None = None,
+                      days: int = 30, horizon_days: int = 30) -> DataFrame:
+    """Growth of each database's full backups, for backup-storage planning.
+
+    Full backups (type ``D``, copies of a set once) that started in the
+    ``days`` before the run time, per ``(server, lower(database_name))``:
+    their number, first and last start, the last size, the least-squares
+    growth in bytes per day (NULL with fewer than two backups or a single
+    start time) and the size that growth implies ``horizon_days`` after the
+    last backup.  The regression sums are built-in aggregates, combined
+    map-side, so a database with a huge history is no hot spot.
+    """
+    now = run_time(spark, root, now)
+    sets = ops.distinct_sets(read_table(spark, root, "backup_history"), "backup_size")
+    recent = sets.where((F.col("type") == "D")
+                        & (F.col("backup_start_date") >= ts_literal(now - dt.timedelta(days=days)))
+                        & (F.col("backup_start_date") < ts_literal(now)))
+    x = ntz_micros("backup_start_date") / 86_400_000_000
+    agg = (recent.withColumn("_x", x)
+           .groupBy("server", F.lower("database_name").alias("database_name"))
+           .agg(F.count("*").alias("backups"),
+                F.min("backup_start_date").alias("first_backup"),
+                F.max("backup_start_date").alias("last_backup"),
+                F.max_by("backup_size", F.struct("backup_start_date", "backup_size")).alias("last_size"),
+                F.regr_slope(F.col("backup_size").cast("double"), F.col("_x")).alias("bytes_per_day")))
+    return agg.select(
+        "server", "database_name", "backups", "first_backup", "last_backup", "last_size",
+        "bytes_per_day",
+        (F.col("last_size") + F.col("bytes_per_day") * horizon_days).alias("projected_size"))
+
+
 def backup_duration_p95(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Approximate 95th percentile of backup durations per server and type.
 

@@ -116,3 +116,35 @@ def test_backup_run_report_counts_cube_backups(spark, sf001):
                                                              cubes=cubes).collect()}
     assert report[inst].cube_backups == 2
     assert len(report) == len(servers)
+
+
+def test_backup_size_trend_matches_least_squares(spark, root):
+    import datetime as dt
+
+    import numpy as np
+    import pandas as pd
+
+    now = dt.datetime(2026, 12, 1)
+    h = pd.read_parquet(f"{root}/backup_history.parquet")
+    h = h[["backup_set_id", "server", "database_name", "type", "backup_start_date", "backup_size"]].drop_duplicates()
+    h = h[(h["type"] == "D") & (h["backup_start_date"] >= now - dt.timedelta(days=30))
+          & (h["backup_start_date"] < now)].copy()
+    h["db"] = h["database_name"].str.lower()
+    h["x"] = (h["backup_start_date"] - pd.Timestamp("1970-01-01")) / pd.Timedelta(days=1)
+    want = {}
+    for (server, db), g in h.groupby(["server", "db"]):
+        x, y = g["x"].to_numpy(), g["backup_size"].to_numpy(dtype=float)
+        slope = None if len(g) < 2 or np.var(x) == 0 else float(np.cov(x, y, bias=True)[0, 1] / np.var(x))
+        last = g.sort_values(["backup_start_date", "backup_size"]).iloc[-1]
+        want[(server, db)] = (len(g), int(last["backup_size"]), slope)
+    got = {(r.server, r.database_name): r
+           for r in backups.backup_size_trend(spark, root, now=now).collect()}
+    assert set(got) == set(want) and want
+    for key, (n, last, slope) in want.items():
+        r = got[key]
+        assert (r.backups, r.last_size) == (n, last)
+        if slope is None:
+            assert r.bytes_per_day is None
+        else:
+            assert r.bytes_per_day == pytest.approx(slope, rel=1e-6, abs=1e-3)
+            assert r.projected_size == pytest.approx(last + 30 * slope, rel=1e-6, abs=1e-3)
