@@ -61,7 +61,8 @@ def new_log_entries(events: DataFrame, logged: DataFrame) -> DataFrame:
 NUMBERING_CHUNK = 1 << 20
 
 
-def number_log_lines(parsed: DataFrame, order=("log_date", "file_name", "line_no", "log_text"),
+def number_log_lines(parsed: DataFrame,
+                     order=("log_date", "file_name", "line_no", "log_text", "process_info"),
                      chunk: int = NUMBERING_CHUNK) -> DataFrame:
     """Number lines from 1 per server and day in time order.
 
@@ -78,7 +79,9 @@ def number_log_lines(parsed: DataFrame, order=("log_date", "file_name", "line_no
       numbers; a group larger than ``chunk`` is cut into chunks that are
       spread over tasks before expanding.
 
-    Since time leads the order, this equals one global row_number.
+    Since time leads the order, this equals one global row_number.  The
+    process token breaks the last ties, so the numbers do not depend on how
+    the rows are partitioned.
     """
     cols = parsed.columns
     distinct = parsed.groupBy(*cols).agg(F.count("*").alias("_n"))

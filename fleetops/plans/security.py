@@ -196,7 +196,7 @@ HARVEST_FAILED_LOGINS_SQL = f"SELECT DISTINCT * FROM ({FAILED_LOGINS_SQL})"
 NUMBER_LOG_LINES_SQL = f"""
 SELECT server, log_date, process_info, log_text,
   row_number() OVER (PARTITION BY server, CAST(log_date AS DATE)
-                     ORDER BY log_date, file_name, line_no, log_text) AS line_number
+                     ORDER BY log_date, file_name, line_no, log_text, process_info) AS line_number
 FROM ({PARSE_ERRORLOG_SQL})
 """
 
