@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetops.functions.columns import client_address, quoted_text
+from fleetops.functions.columns import client_address, ntz_micros, quoted_text
 from fleetops.operators import security as ops
 from fleetops.operators.catalog import current_rows
 from fleetops.plans.common import append_audit_log, log_failure, run_time
@@ -90,6 +90,26 @@ def failed_logins_by_user_day(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count("*").alias("failures")))
 
 
+def peak_failed_logins(spark: SparkSession, root: str, minutes: int = 10) -> DataFrame:
+    """Per server and day: the failed-login events and the busiest
+    ``minutes``-long window (aligned like the burst alert's windows) with its
+    count; on a tie the earliest window.  Window counts are a map-side
+    combined aggregate; the peak is then a ``max_by`` over at most a day's
+    windows per server, so no server's events are ever ranked in one task.
+    """
+    ev = failed_login_events(spark, root)
+    per = (ev.groupBy("server", F.to_date("log_date").alias("day"),
+                      F.window("log_date", f"{minutes} minutes").alias("w"))
+           .agg(F.count("*").alias("n")))
+    first_on_tie = F.struct(F.col("n"), -ntz_micros(F.col("w.start")))
+    peak = per.groupBy("server", "day").agg(
+        F.sum("n").alias("failures"), F.max_by(F.col("w"), first_on_tie).alias("peak"),
+        F.max("n").alias("peak_failures"))
+    return peak.select("server", "day", F.col("failures").cast("bigint").alias("failures"),
+                       F.col("peak.start").alias("peak_start"), F.col("peak.end").alias("peak_end"),
+                       "peak_failures")
+
+
 def top_failed_login_clients(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` client addresses with the most failed-login events.
 
@@ -209,6 +229,22 @@ SELECT server, CAST(log_date AS DATE) AS day,
 FROM ({_EVENTS_SQL}) GROUP BY ALL
 """
 
+PEAK_FAILED_LOGINS_SQL = f"""
+WITH w AS (
+  SELECT server, CAST(log_date AS DATE) AS day, time_bucket(INTERVAL 10 MINUTE, log_date) AS ws,
+    count(*) AS n
+  FROM ({_EVENTS_SQL}) GROUP BY ALL
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY server, day ORDER BY n DESC, ws) AS rk,
+    sum(n) OVER (PARTITION BY server, day) AS total
+  FROM w
+)
+SELECT server, day, CAST(total AS BIGINT) AS failures, ws AS peak_start,
+  ws + INTERVAL 10 MINUTE AS peak_end, n AS peak_failures
+FROM r WHERE rk = 1
+"""
+
 TOP_FAILED_LOGIN_CLIENTS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY failures DESC, client) AS INTEGER) AS rank, client, failures, servers
 FROM (

@@ -15,6 +15,7 @@ def root(request):
     (security.number_log_lines, security.NUMBER_LOG_LINES_SQL),
     (security.failed_logins_by_user_day, security.FAILED_LOGINS_BY_USER_DAY_SQL),
     (security.top_failed_login_clients, security.TOP_FAILED_LOGIN_CLIENTS_SQL),
+    (security.peak_failed_logins, security.PEAK_FAILED_LOGINS_SQL),
     (security.approx_failed_login_users, security.APPROX_FAILED_LOGIN_USERS_SQL),
     (security.orphaned_users, security.ORPHANED_USERS_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
@@ -60,3 +61,24 @@ def test_number_log_lines_spreads_large_groups_of_copies(spark):
     for chunk in (3, 1 << 20):
         got = sorted((r.server, r.line_no, r.line_number) for r in number_log_lines(df, chunk=chunk).collect())
         assert got == sorted(want), chunk
+
+
+def test_peak_failed_logins_takes_the_earliest_window_on_a_tie(spark, tmp_path):
+    # Made-up error-log lines: two ten-minute windows with two failures each,
+    # one with a single failure, a repeated line and a line that is no failure.
+    import datetime as dt
+
+    from fleetops.sources.schemas import TABLES
+
+    def line(ts, user):
+        return f"2026-11-30 {ts} Logon        Login failed for user '{user}'. [CLIENT: 10.0.0.1]"
+
+    texts = [line("10:01:00.00", "a"), line("10:09:59.99", "b"), line("09:00:00.00", "c"),
+             line("09:05:00.00", "d"), line("09:05:00.00", "d"), line("11:00:00.00", "e"),
+             "2026-11-30 11:30:00.00 spid12       Starting up database 'x'."]
+    rows = [("s", "ERRORLOG", n, text, dt.datetime(2026, 11, 30, 23)) for n, text in enumerate(texts, 1)]
+    root = tmp_path / "fleet"
+    spark.createDataFrame(rows, TABLES["errorlog_lines"]).write.parquet(str(root / "errorlog_lines.parquet"))
+    (row,) = security.peak_failed_logins(spark, str(root)).collect()
+    assert (row.failures, row.peak_failures) == (5, 2)
+    assert (row.peak_start, row.peak_end) == (dt.datetime(2026, 11, 30, 9), dt.datetime(2026, 11, 30, 9, 10))
