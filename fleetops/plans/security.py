@@ -110,6 +110,30 @@ def peak_failed_logins(spark: SparkSession, root: str, minutes: int = 10) -> Dat
                        "peak_failures")
 
 
+def errorlog_rotation(spark: SparkSession, root: str) -> DataFrame:
+    """Is each server's error log cycled daily?
+
+    Per server, from its parsed lines: the log files kept, the first and last
+    day they cover, the files whose lines span more than one day (a missed
+    cycle) and the days in that range without any line (a gap, e.g. files
+    already deleted or a server that was down).  Everything is map-side
+    combined aggregates over (server, file) and (server, day).
+    """
+    lines = parsed_log(spark, root).select("server", "file_name", F.to_date("log_date").alias("day"))
+    files = (lines.groupBy("server", "file_name")
+             .agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
+             .groupBy("server")
+             .agg(F.count("*").alias("files"), F.min("_first").alias("first_day"),
+                  F.max("_last").alias("last_day"),
+                  F.count(F.when(F.col("_last") > F.col("_first"), True)).alias("multi_day_files")))
+    days = lines.select("server", "day").distinct().groupBy("server").agg(F.count("*").alias("_days"))
+    out = files.join(days, "server")
+    return out.select(
+        "server", "files", "first_day", "last_day", "multi_day_files",
+        (F.date_diff("last_day", "first_day") + 1 - F.col("_days")).cast("bigint").alias("days_without_lines"),
+        (F.col("multi_day_files") > 0).alias("rotation_missed"))
+
+
 def top_failed_login_clients(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` client addresses with the most failed-login events.
 
@@ -245,6 +269,21 @@ SELECT server, day, CAST(total AS BIGINT) AS failures, ws AS peak_start,
 FROM r WHERE rk = 1
 """
 
+ERRORLOG_ROTATION_SQL = f"""
+WITH l AS (SELECT server, file_name, CAST(log_date AS DATE) AS day FROM ({PARSE_ERRORLOG_SQL})),
+f AS (SELECT server, file_name, min(day) AS d0, max(day) AS d1 FROM l GROUP BY ALL),
+s AS (
+  SELECT server, count(*) AS files, min(d0) AS first_day, max(d1) AS last_day,
+    count(*) FILTER (WHERE d1 > d0) AS multi_day_files
+  FROM f GROUP BY ALL
+)
+SELECT s.*,
+  CAST(date_diff('day', first_day, last_day) + 1
+       - (SELECT count(DISTINCT day) FROM l WHERE l.server = s.server) AS BIGINT) AS days_without_lines,
+  multi_day_files > 0 AS rotation_missed
+FROM s
+"""
+
 TOP_FAILED_LOGIN_CLIENTS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY failures DESC, client) AS INTEGER) AS rank, client, failures, servers
 FROM (

@@ -16,6 +16,7 @@ def root(request):
     (security.failed_logins_by_user_day, security.FAILED_LOGINS_BY_USER_DAY_SQL),
     (security.top_failed_login_clients, security.TOP_FAILED_LOGIN_CLIENTS_SQL),
     (security.peak_failed_logins, security.PEAK_FAILED_LOGINS_SQL),
+    (security.errorlog_rotation, security.ERRORLOG_ROTATION_SQL),
     (security.approx_failed_login_users, security.APPROX_FAILED_LOGIN_USERS_SQL),
     (security.orphaned_users, security.ORPHANED_USERS_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
@@ -82,3 +83,24 @@ def test_peak_failed_logins_takes_the_earliest_window_on_a_tie(spark, tmp_path):
     (row,) = security.peak_failed_logins(spark, str(root)).collect()
     assert (row.failures, row.peak_failures) == (5, 2)
     assert (row.peak_start, row.peak_end) == (dt.datetime(2026, 11, 30, 9), dt.datetime(2026, 11, 30, 9, 10))
+
+
+def test_errorlog_rotation_flags_missed_cycles_and_gaps(spark, tmp_path):
+    # Made-up log lines: ERRORLOG.2 covers two days (a missed cycle) and no
+    # file has a line on 2026-11-27.
+    import datetime as dt
+
+    from fleetops.sources.schemas import TABLES
+
+    lines = [("ERRORLOG", "2026-11-30 01:00:00.00 spid9        Log was backed up."),
+             ("ERRORLOG.1", "2026-11-29 01:00:00.00 spid9        Log was backed up."),
+             ("ERRORLOG.2", "2026-11-28 01:00:00.00 spid9        Log was backed up."),
+             ("ERRORLOG.2", "2026-11-28 23:59:59.99 spid9        Log was backed up."),
+             ("ERRORLOG.2", "2026-11-26 08:00:00.00 spid9        Log was backed up."),
+             ("ERRORLOG.2", "\tcontinuation line")]
+    rows = [("s", name, n, text, dt.datetime(2026, 11, 30, 23)) for n, (name, text) in enumerate(lines, 1)]
+    root = tmp_path / "fleet"
+    spark.createDataFrame(rows, TABLES["errorlog_lines"]).write.parquet(str(root / "errorlog_lines.parquet"))
+    (row,) = security.errorlog_rotation(spark, str(root)).collect()
+    assert (row.files, row.multi_day_files, row.days_without_lines, row.rotation_missed) == (3, 1, 1, True)
+    assert (row.first_day, row.last_day) == (dt.date(2026, 11, 26), dt.date(2026, 11, 30))
