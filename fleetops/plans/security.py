@@ -134,6 +134,40 @@ def errorlog_rotation(spark: SparkSession, root: str) -> DataFrame:
         (F.col("multi_day_files") > 0).alias("rotation_missed"))
 
 
+#: Start of the engine's log message for a finished database integrity check.
+CHECKDB_PREFIX = "CHECKDB for database '"
+
+
+def integrity_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Database integrity checks as the error log reports them.
+
+    Per server and database named in ``CHECKDB for database '<name>' ...``
+    lines (each distinct event once): the checks logged, the last one's time
+    and duration in minutes, whether it finished without errors, the longest
+    duration and the checks that found errors.  On equal times the longer
+    duration and a failed result win, so the answer never depends on order.
+    """
+    ev = (parsed_log(spark, root).where(F.col("log_text").startswith(CHECKDB_PREFIX))
+          .select("server", "log_date", "process_info", "log_text").distinct())
+    text = F.col("log_text")
+    minutes = (F.regexp_extract(text, r"Elapsed: (\d+) hours", 1).try_cast("int") * 60
+               + F.regexp_extract(text, r"hours (\d+) minutes", 1).try_cast("int"))
+    checks = ev.select(
+        "server", F.regexp_extract(text, r"CHECKDB for database '([^']*)'", 1).alias("database_name"),
+        "log_date", minutes.alias("minutes"),
+        (~text.contains("finished without errors")).cast("int").alias("_failed"))
+    agg = checks.groupBy("server", "database_name").agg(
+        F.count("*").alias("checks"),
+        F.max(F.struct("log_date", "minutes")).alias("_last"),
+        F.max(F.struct("log_date", "_failed")).alias("_last_result"),
+        F.max("minutes").alias("max_minutes"),
+        F.sum("_failed").cast("bigint").alias("checks_with_errors"))
+    return agg.select("server", "database_name", "checks", F.col("_last.log_date").alias("last_check"),
+                      F.col("_last.minutes").alias("last_minutes"),
+                      (F.col("_last_result._failed") == 0).alias("last_clean"),
+                      "max_minutes", "checks_with_errors")
+
+
 def top_failed_login_clients(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` client addresses with the most failed-login events.
 
@@ -284,6 +318,33 @@ SELECT s.*,
 FROM s
 """
 
+INTEGRITY_CHECKS_SQL = f"""
+WITH e AS (
+  SELECT DISTINCT server, log_date, process_info, log_text FROM ({PARSE_ERRORLOG_SQL})
+  WHERE starts_with(log_text, 'CHECKDB for database ''')
+),
+c AS (
+  SELECT server, regexp_extract(log_text, 'CHECKDB for database ''([^'']*)''', 1) AS database_name,
+    log_date,
+    TRY_CAST(regexp_extract(log_text, 'Elapsed: ([0-9]+) hours', 1) AS INTEGER) * 60
+      + TRY_CAST(regexp_extract(log_text, 'hours ([0-9]+) minutes', 1) AS INTEGER) AS minutes,
+    CASE WHEN contains(log_text, 'finished without errors') THEN 0 ELSE 1 END AS failed
+  FROM e
+),
+g AS (
+  SELECT server, database_name, count(*) AS checks, max(log_date) AS last_check,
+    max(minutes) AS max_minutes, CAST(sum(failed) AS BIGINT) AS checks_with_errors
+  FROM c GROUP BY ALL
+)
+SELECT g.server, g.database_name, g.checks, g.last_check,
+  (SELECT max(minutes) FROM c WHERE c.server = g.server AND c.database_name = g.database_name
+     AND c.log_date = g.last_check) AS last_minutes,
+  (SELECT max(failed) FROM c WHERE c.server = g.server AND c.database_name = g.database_name
+     AND c.log_date = g.last_check) = 0 AS last_clean,
+  g.max_minutes, g.checks_with_errors
+FROM g
+"""
+
 TOP_FAILED_LOGIN_CLIENTS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY failures DESC, client) AS INTEGER) AS rank, client, failures, servers
 FROM (
