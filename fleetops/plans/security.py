@@ -13,12 +13,28 @@ from fleetops.operators import security as ops
 from fleetops.operators.catalog import current_rows
 from fleetops.plans.common import append_audit_log, log_failure, run_time
 from fleetops.sources import errorlog, sinks
-from fleetops.sources.schemas import AUDIT_LOG
+from fleetops.sources.schemas import AUDIT_LOG, schema
 from fleetops.session import shared_dir
 from fleetops.sources.tables import read_table
 
 
+#: Session setting naming a folder of typed log records written by
+#: :func:`parse_errorlog` for this fleet root; when set, the log reports read
+#: it instead of parsing the raw lines again.
+PARSED_LOG_CONF = "fleetops.parsed_errorlog"
+
+#: Columns of the typed log records.
+PARSED_LOG = schema("server string, file_name string, line_no bigint, log_date timestamp_ntz, "
+                    "process_info string, log_text string")
+
+
 def parsed_log(spark: SparkSession, root: str) -> DataFrame:
+    """Typed log records: parsed once per night into the folder the session
+    setting ``fleetops.parsed_errorlog`` names, or parsed from the raw lines
+    when it is unset."""
+    path = spark.conf.get(PARSED_LOG_CONF, None)
+    if path:
+        return spark.read.schema(PARSED_LOG).parquet(path)
     return errorlog.parse_errorlog(read_table(spark, root, "errorlog_lines"))
 
 

@@ -127,3 +127,19 @@ def test_integrity_checks_last_result_and_errors(spark, tmp_path):
     assert (a.checks, a.last_check, a.last_minutes, a.last_clean, a.max_minutes, a.checks_with_errors) == (
         2, dt.datetime(2026, 11, 30, 1, 10), 65, False, 65, 1)
     assert (b.checks, b.last_minutes, b.last_clean, b.checks_with_errors) == (1, 7, True, 0)
+
+
+def test_reports_read_a_parsed_log_written_once(spark, sf001, tmp_path):
+    from helpers import rows_of
+
+    parsed = str(tmp_path / "parsed")
+    security.parse_errorlog(spark, sf001).write.parquet(parsed)
+    jobs = [security.number_log_lines, security.failed_logins_by_user_day, security.peak_failed_logins,
+            security.errorlog_rotation, security.integrity_checks, security.harvest_failed_logins]
+    direct = [rows_of(job(spark, sf001)) for job in jobs]
+    spark.conf.set(security.PARSED_LOG_CONF, parsed)
+    try:
+        via_table = [rows_of(job(spark, sf001)) for job in jobs]
+    finally:
+        spark.conf.unset(security.PARSED_LOG_CONF)
+    assert via_table == direct and all(direct)
