@@ -9,12 +9,14 @@ JOBS = [
     backups.backup_coverage, backups.last_backup_per_database, backups.backup_run_durations,
     backups.backup_durations_rolling, backups.backup_folder_status, backups.uncollected_folders,
     backups.backup_gap_report, backups.daily_backup_volume, backups.backup_duration_p95,
-    backups.backup_run_report, backups.log_backup_lag, backups.backup_size_trend, history.track_configurations, history.track_databases,
+    backups.backup_run_report, backups.log_backup_lag, backups.backup_size_trend,
+    history.track_configurations, history.track_databases,
     history.track_datafiles, history.track_job_schedules, history.config_change_history,
     history.database_change_history, history.current_configurations, history.expire_history,
     history.init_history, history.publish_by_release, security.parse_errorlog, security.failed_logins,
     security.harvest_failed_logins, security.number_log_lines, security.failed_logins_by_user_day,
-    security.approx_failed_login_users, security.peak_failed_logins, security.errorlog_rotation, security.integrity_checks, security.orphaned_users, security.security_audit,
+    security.approx_failed_login_users, security.peak_failed_logins, security.errorlog_rotation,
+    security.integrity_checks, security.orphaned_users, security.security_audit,
     indexes.rebuild_databases, indexes.enumerate_indexes, indexes.fragmented_indexes,
     indexes.index_worklist, indexes.rebuild_load_by_server, indexes.fragmentation_quantiles,
     capacity.normalize_files, capacity.secondary_file_counts, capacity.last_secondary_file,
