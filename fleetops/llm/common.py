@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetops.session import scratch_path
 
@@ -27,3 +28,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 def partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, which grows with the data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """``text`` and ``label`` of at most ``most`` labelled documents.
+
+    Rows without an id or label are left out, and so is a document with two
+    different labels.  The sample follows a hash of the id.  Its bound makes
+    it safe to broadcast, so no text is shuffled to find the labelled ones.
+    """
+    known = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
+             .groupBy("doc_id").agg(F.min(label).alias("label"), F.max(label).alias("other"))
+             .where("label = other").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    return documents.select("doc_id", "text").join(
+        F.broadcast(known.select("doc_id", "label")), "doc_id").select("text", "label")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetops.llm.common import saved, table
-from fleetops.llm.text import _INVERSE, _powers, Words, buffers, mix, parts, words
+from fleetops.llm.text import _INVERSE, Words, _power_size, _powers, buffers, mix, parts, words
 
 #: Shorter lines are left alone; from NEAR_WORDS on one word may differ.
 LEAST_WORDS, NEAR_WORDS = 5, 10
@@ -41,7 +41,7 @@ class _Lines:
         self.text = text[self.first]
         before = np.searchsorted(breaks, found.text_start[:-1])
         self.number = line[self.first] - before[self.text]
-        self.up, self.down = _powers(1 << max(n.bit_length() + 1, 21))
+        self.up, self.down = _powers(_power_size(n + 1))
         self.total = np.zeros(n + 1, dtype=np.uint64)
         np.cumsum(found.hashes * self.up[:n], dtype=np.uint64, out=self.total[1:])
 

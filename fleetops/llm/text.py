@@ -54,6 +54,10 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
 
+def _power_size(n: int) -> int:
+    return 1 << max(n.bit_length(), PART_BYTES.bit_length())
+
+
 @dataclass
 class Words:
     """The words of some texts: text ``i`` has words ``first[i]:first[i + 1]``."""
@@ -63,6 +67,14 @@ class Words:
     start: np.ndarray  # byte where each word starts, counted from the first text
     end: np.ndarray
     text_start: np.ndarray  # byte where each text starts; one more at the end
+    sums: np.ndarray  # running sums of the weighted bytes, for hashes of parts
+
+    def prefixes(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the first ``size`` bytes of longer words, and whose they are."""
+        at = np.flatnonzero(self.end - self.start > size)
+        start = self.start[at]
+        _, down = _powers(_power_size(len(self.sums) - 1))
+        return mix((self.sums[start + size] - self.sums[start]) * down[start] + np.uint64(size)), at
 
     def ngrams(self, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of the word k-grams and, as for words, each text's first one."""
@@ -114,8 +126,8 @@ def words(raw: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray = SPACED) -
     end = np.flatnonzero(change & inside[:-1])
     if len(cut):
         start, end = np.sort(np.concatenate([start, cut])), np.sort(np.concatenate([end, cut]))
-    up, down = _powers(1 << max(int(n).bit_length(), PART_BYTES.bit_length()))
+    up, down = _powers(_power_size(n))
     total = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(_LETTERS[raw] * up[:n], dtype=np.uint64, out=total[1:])
     hashes = mix((total[end] - total[start]) * down[start])
-    return Words(hashes, np.searchsorted(start, text_start), start, end, text_start)
+    return Words(hashes, np.searchsorted(start, text_start), start, end, text_start, total)
