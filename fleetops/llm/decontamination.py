@@ -104,9 +104,9 @@ def benchmark_overlap(documents: DataFrame, items: DataFrame, span: int = 10, gr
     characters beyond ASCII, compared without the case of A-Z.  A passage is
     any ``span`` consecutive words of an item, or a whole item that has fewer.
 
-    Returns one row per row of ``documents``: ``doc_id``, ``n_words``,
-    ``n_hit`` (words inside passages) and ``items`` (ids of the items, sorted
-    as strings).  Null and empty texts have no words and no hits; an item
+    Returns one row per row of ``documents``: ``doc_id``, ``doc_key`` (the hash
+    ``xxhash64(doc_id, text)``), ``n_words``, ``n_hit`` (words inside passages)
+    and ``items`` (ids of the items, sorted as strings).  Null and empty texts have no words and no hits; an item
     without an id still marks words.  Rows that share an id are judged each by
     its own text.
     """
@@ -129,7 +129,7 @@ def benchmark_overlap(documents: DataFrame, items: DataFrame, span: int = 10, gr
         "found", lambda r: F.sequence(r["start"], r["start"] + r["length"] - 1)))))
     return (marked.select("doc_id", "doc_key", "n_words")
             .join(hits.select("doc_key", inside.cast("long").alias("n_hit"), "items"), "doc_key", "left")
-            .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+            .select("doc_id", "doc_key", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))
 
 

@@ -183,17 +183,14 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` without the lines that :func:`repeated_lines` names.
 
-    All columns stay.  ``lines_removed`` is added in front and counts the lines
-    taken out of each text; a text may end up empty.
+    All columns stay.  A document of which only white space is left goes; texts
+    without a line to remove stay as they are, null and empty ones too.
     """
-    gone = repeated_lines(documents).withColumnRenamed("lines", "lines_removed")
-    key = F.xxhash64("doc_id", "text")
-    kept = F.expr("array_join(filter(split(text, '\\n', -1), (x, i) -> not array_contains(lines_removed, i)), '\\n')")
-    joined = documents.withColumn("__doc_key", key).join(
-        gone.withColumnRenamed("doc_key", "__doc_key"), "__doc_key", "left")
-    columns = [F.when(F.col("lines_removed").isNull(), F.col("text")).otherwise(kept).alias("text")
-               if c == "text" else F.col(f"`{c}`") for c in documents.columns]
-    return joined.select(F.coalesce(F.size("lines_removed"), F.lit(0)).alias("lines_removed"), *columns)
+    gone = repeated_lines(documents).select(F.col("doc_key").alias("__key"), F.col("lines").alias("__lines"))
+    kept = F.expr("array_join(filter(split(text, '\\n', -1), (x, i) -> not array_contains(__lines, i)), '\\n')")
+    text = F.when(F.col("__lines").isNull(), F.col("text")).otherwise(kept)
+    return (documents.join(gone, F.xxhash64("doc_id", "text") == F.col("__key"), "left").withColumn("text", text)
+            .where(F.col("__lines").isNull() | F.col("text").rlike(r"\S")).select(*[F.col(f"`{c}`") for c in documents.columns]))
 
 
 def repeated_document_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -76,12 +76,12 @@ def _sets(documents: DataFrame, k: int) -> DataFrame:
                 first = np.searchsorted(owners, np.arange(b - a + 1))
                 low, high = _identity(hashes, first)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(a, b - a), pa.array(np.diff(first)),
-                     pa.array(low.view(np.int64)), pa.array(high.view(np.int64))],
-                    names=["doc_id", "n_shingles", "node", "check"])
+                    [batch.column("doc_id").slice(a, b - a), batch.column("doc_key").slice(a, b - a),
+                     pa.array(np.diff(first)), pa.array(low.view(np.int64)), pa.array(high.view(np.int64))],
+                    names=["doc_id", "doc_key", "n_shingles", "node", "check"])
     kind = dict(documents.dtypes)["doc_id"]
-    return documents.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, n_shingles bigint, node bigint, check bigint")
+    return documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc_key")).mapInArrow(
+        run, f"doc_id {kind}, doc_key bigint, n_shingles bigint, node bigint, check bigint")
 
 
 _PACKED = "bucket int, chunk bigint, sets boolean, hashes binary, owners binary, counts binary"
@@ -265,8 +265,9 @@ def near_duplicates(documents: DataFrame, k: int = 5, percent: int = 80) -> Data
     ``documents`` has ``doc_id`` and ``text``; other columns are ignored.
     Words are split at white space and compared without the case of A-Z.
 
-    Returns one row per row of ``documents``: ``doc_id``, ``n_shingles`` and
-    ``component_id``, the smallest ``doc_id`` reachable by links.  Null and
+    Returns one row per row of ``documents``: ``doc_id``, ``doc_key`` (the hash
+    ``xxhash64(doc_id, text)``), ``n_shingles`` and ``component_id``, the
+    smallest ``doc_id`` reachable by links.  Null and
     empty texts have no shingles and are linked with nothing; a text shorter
     than ``k`` words is one shingle.  Equal sets are linked whatever their
     order.  Rows without an id are grouped but never name a group.
@@ -284,11 +285,31 @@ def near_duplicates(documents: DataFrame, k: int = 5, percent: int = 80) -> Data
     names = classes.groupBy("label").agg(F.min("least").alias("component_id"))
     classes = saved(classes.join(names, "label").select("node", "check", "component_id"), "named-classes")
     return (sets.join(classes, ["node", "check"], "left")
-            .select("doc_id", "n_shingles",
+            .select("doc_id", "doc_key", "n_shingles",
                     F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
                     .alias("component_id")))
 
 
+def one_of_each(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with one row of each group of near duplicates, all columns kept.
+
+    The row with the smallest ``doc_id`` stays; of repeated rows, one.  Documents
+    without words all stay, as they are linked with nothing.
+    """
+    groups = saved(near_duplicates(documents, k, percent).where("n_shingles > 0"), "groups")
+    first = groups.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "doc_key"))["doc_key"].alias("kept"))
+    judged = saved(groups.groupBy("doc_key").agg(F.first("component_id").alias("component_id"), F.count("*").alias("n"))
+                   .join(first, "component_id", "left")
+                   .select("doc_key", "n", (F.col("kept") == F.col("doc_key")).alias("stays")), "judged")
+    key = F.xxhash64(documents["doc_id"], documents["text"])
+    gone, again = judged.where("not stays or n > 1"), judged.where("stays and n > 1")
+    single = documents.join(gone, key == gone["doc_key"], "left_anti")
+    if again.isEmpty():
+        return single
+    return single.union(documents.join(again, key == again["doc_key"], "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near-copy groups of all documents: 3-word shingles, 90 percent in common."""
-    return near_duplicates(table(spark, root, "documents"), k=3, percent=90)
+    return near_duplicates(table(spark, root, "documents"), k=3, percent=90).drop("doc_key")
