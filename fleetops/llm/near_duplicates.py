@@ -84,6 +84,20 @@ def _sets(documents: DataFrame, k: int) -> DataFrame:
         run, f"doc_id {kind}, doc_key bigint, n_shingles bigint, node bigint, check bigint")
 
 
+def _squeezed(numbers: np.ndarray) -> bytes:
+    """Ascending 16-bit numbers as steps, low bytes first, which compress well."""
+    return np.diff(numbers, prepend=numbers[:1]).astype(np.uint16).view(np.uint8).reshape(-1, 2).T.tobytes() \
+        + numbers[:1].tobytes()
+
+
+def _unsqueezed(packed: pa.ChunkedArray) -> np.ndarray:
+    out = [np.empty(0, np.uint16)]
+    for row in packed.to_pylist():
+        steps = np.frombuffer(row, np.uint8, len(row) - 2).reshape(2, -1).T.copy().view(np.uint16).ravel()
+        out.append(np.cumsum(steps, dtype=np.uint16) + np.frombuffer(row, np.uint16, 1, len(row) - 2))
+    return np.concatenate(out)
+
+
 _PACKED = "bucket int, chunk bigint, sets boolean, hashes binary, owners binary, counts binary"
 
 
@@ -101,13 +115,13 @@ def _packed(documents: DataFrame, k: int, buckets: int) -> DataFrame:
         edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
         hashes, owners = hashes[order], owners[order]
         used = np.flatnonzero(np.diff(edges))
-        cut = lambda x: [x[edges[i]:edges[i + 1]].tobytes() for i in used]
+        cut = lambda x: [x[edges[i]:edges[i + 1]] for i in used]
         rows = len(used) + 1
         return pa.RecordBatch.from_arrays(
             [pa.array([*used.tolist(), chunk % buckets], pa.int32()), pa.array([chunk] * rows, pa.int64()),
              pa.array([False] * (rows - 1) + [True]),
-             pa.array([*cut(hashes), np.concatenate(nodes).tobytes()], pa.binary()),
-             pa.array([*cut(owners), np.concatenate(sizes).astype(np.int64).tobytes()], pa.binary()),
+             pa.array([*(x.tobytes() for x in cut(hashes)), np.concatenate(nodes).tobytes()], pa.binary()),
+             pa.array([*map(_squeezed, cut(owners)), np.concatenate(sizes).astype(np.int64).tobytes()], pa.binary()),
              pa.array([None] * rows, pa.binary())],
             names=["bucket", "chunk", "sets", "hashes", "owners", "counts"])
 
@@ -152,22 +166,22 @@ def _count(rows: pa.Table) -> pa.Table:
     sets = rows.filter(rows["sets"])
     rows = rows.filter(pa.compute.invert(rows["sets"]))
     hashes, each = _column(rows, "hashes", np.uint64)
-    owners, _ = _column(rows, "owners", np.uint16)
+    owners = _unsqueezed(rows["owners"])
     chunks = np.repeat(rows["chunk"].to_numpy(), each)
     order = np.argsort(hashes)
     ordered = hashes[order]
     start = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(ordered)])
     count = np.repeat(np.diff(np.append(start, len(ordered))), np.diff(np.append(start, len(ordered))))
-    order, count = order[count > 1], count[count > 1]
-    back = np.argsort(chunks[order], kind="stable")
-    order, count = order[back], count[back].astype(np.uint32)
+    order, count = order[count > 1], np.minimum(count[count > 1], 65_535)
+    back = np.lexsort((owners[order], chunks[order]))
+    order, count = order[back], count[back].astype(np.uint16)
     chunk, at = np.unique(chunks[order], return_index=True)
     ends = np.append(at, len(order))
-    cut = lambda x: pa.array([x[i:j].tobytes() for i, j in zip(ends[:-1], ends[1:])], pa.binary())
+    cut = lambda x, write=np.ndarray.tobytes: pa.array([write(x[i:j]) for i, j in zip(ends[:-1], ends[1:])], pa.binary())
     n = len(chunk)
     found = pa.table({"bucket": pa.array([0] * n, pa.int32()), "chunk": pa.array(chunk, pa.int64()),
                       "sets": pa.array([False] * n), "hashes": cut(hashes[order]),
-                      "owners": cut(owners[order]), "counts": cut(count)})
+                      "owners": cut(owners[order], _squeezed), "counts": cut(count)})
     return pa.concat_tables([found, sets.cast(found.schema)])
 
 
@@ -177,8 +191,8 @@ def _prefixes(percent: int):
         sets = rows.filter(rows["sets"])
         rows = rows.filter(pa.compute.invert(rows["sets"]))
         node, sizes = _column(sets, "hashes", np.int64)[0], _column(sets, "owners", np.int64)[0]
-        hashes, owners = _column(rows, "hashes", np.uint64)[0], _column(rows, "owners", np.uint16)[0]
-        counts = _column(rows, "counts", np.uint32)[0]
+        hashes, owners = _column(rows, "hashes", np.uint64)[0], _unsqueezed(rows["owners"])
+        counts = _column(rows, "counts", np.uint16)[0]
         order = np.lexsort((hashes, counts, owners))
         hashes, owners, counts = hashes[order].view(np.int64), owners[order], counts[order]
         ends = np.searchsorted(owners, np.arange(len(node) + 1))
