@@ -88,27 +88,26 @@ def _occurrences(documents: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(documents: DataFrame) -> DataFrame:
-    """The words of the wanted ``lines`` of each text, and each line's variants."""
+    """The wanted ``lines`` of each text: their rank, words and variants."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw, offsets = buffers(batch.column("text"))
-            wanted = batch.column("lines").to_pylist()
+            wanted = [{x["line"]: x["rank"] for x in row} for row in batch.column("lines").to_pylist()]
             for a, b in parts(offsets):
                 found = words(raw, offsets[a:b + 1])
                 lines = _Lines(raw[offsets[a]:offsets[b]], found)
-                whole = lines.run(lines.first, lines.end).view(np.int64)
-                out = {"hash": [], "words": [], "variants": []}
-                for i in range(len(lines.first)):
-                    if int(lines.number[i]) in wanted[a + int(lines.text[i])]:
-                        start, end = int(lines.first[i]), int(lines.end[i])
-                        out["hash"].append(int(whole[i]))
-                        out["words"].append(found.hashes[start:end].view(np.int64))
+                short = found.hashes.astype(np.uint32).view(np.int32)
+                out = {"rank": [], "words": [], "variants": []}
+                for text, number, start, end in zip(*(x.tolist() for x in (
+                        lines.text, lines.number, lines.first, lines.end))):
+                    if (rank := wanted[a + text].get(number)) is not None:
+                        out["rank"].append(rank)
+                        out["words"].append(short[start:end])
                         out["variants"].append(lines.without(np.arange(start, end), start, end).view(np.int64))
-                numbers = pa.list_(pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(out["hash"], pa.int64()), pa.array(out["words"], numbers),
-                     pa.array(out["variants"], numbers)], names=list(out))
-    return documents.mapInArrow(run, "hash bigint, words array<bigint>, variants array<bigint>")
+                    [pa.array(out["rank"], pa.int64()), pa.array(out["words"], pa.list_(pa.int32())),
+                     pa.array(out["variants"], pa.list_(pa.int64()))], names=list(out))
+    return documents.mapInArrow(run, "rank bigint, words array<int>, variants array<bigint>")
 
 
 def _one_word_apart(pairs: DataFrame) -> DataFrame:
@@ -121,8 +120,8 @@ def _one_word_apart(pairs: DataFrame) -> DataFrame:
                 head = next((i for i in range(short) if x[i] != y[i]), short)
                 tail = next((i for i in range(short - head) if x[-1 - i] != y[-1 - i]), short - head)
                 keep.append(max(len(x), len(y)) - head - tail <= 1)
-            yield pa.RecordBatch.from_arrays([batch.column("hash").filter(pa.array(keep, pa.bool_()))], names=["hash"])
-    return pairs.select("hash", "words", "other").mapInArrow(run, "hash bigint")
+            yield pa.RecordBatch.from_arrays([batch.column("rank").filter(pa.array(keep, pa.bool_()))], names=["rank"])
+    return pairs.select("rank", "words", "other").mapInArrow(run, "rank bigint")
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -145,32 +144,30 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "doc_key", "line")
     classes = saved(found.groupBy("hash", "n_words").agg(F.min(place).alias("place"), F.first("halves").alias("halves")),
                     "distinct-lines")
-    halves = classes.where(F.size("halves") > 0).select("hash", "place", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    near = halves.join(shared, "half").select("hash", "place").distinct()
-    wanted = near.groupBy(F.col("place.doc_key").alias("doc_key")).agg(F.collect_set("place.line").alias("lines"))
-    variants = saved(_neighbourhoods(keyed.dropDuplicates(["doc_key"]).join(wanted, "doc_key").select("text", "lines"))
-                     .dropDuplicates(["hash"]).join(classes.select("hash", "place"), "hash"), "neighbourhoods")
-
-    # With a word left out, lines of the same length must lack the same one; a
-    # whole line meets the variants of longer lines under position -1.
-    left_out = variants.select("hash", "place", F.size("words").alias("n"), F.posexplode("variants").alias("at", "key"))
-    keys = (left_out.select("hash", "place", "n", "at", "key")
-            .union(left_out.select("hash", "place", F.col("n") - 1, F.lit(-1), "key").distinct())
-            .union(variants.select("hash", "place", F.size("words"), F.lit(-1), F.col("hash"))))
-    ends = keys.groupBy("n", "at", "key").agg(
-        F.min(F.struct("place", "hash")).alias("least"), F.count("*").alias("size"),
-        F.min(F.when(F.col("hash") == F.col("key"), F.struct("place", "hash"))).alias("whole")).where("size > 1")
-    is_whole = (F.col("at") == -1) & (F.col("hash") == F.col("key"))
-    # Variants of two longer lines may be two edits apart: they are only held
-    # against the whole line.
-    earlier = F.when((F.col("at") >= 0) | is_whole, F.col("least")).otherwise(F.col("whole"))
-    pairs = (keys.join(ends, ["n", "at", "key"]).withColumn("earlier", earlier)
-             .where(F.col("earlier.place") < F.col("place"))
-             .select("hash", F.col("earlier.hash").alias("by")).distinct())
-    texts = variants.select("hash", "words")
-    gone = _one_word_apart(pairs.join(texts, "hash").join(
-        texts.select(F.col("hash").alias("by"), F.col("words").alias("other")), "by")).distinct()
+    halves = classes.select("hash", F.explode("halves").alias("half"))
+    shared = halves.groupBy("half").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a < b").select("half")
+    near = halves.join(shared, "half").select("hash").distinct()
+    # From here on a line is known by its rank: an earlier line has a smaller one.
+    ranked = saved(classes.select("hash", "place").join(near, "hash").orderBy("place")
+                   .withColumn("rank", F.monotonically_increasing_id()), "ranked-lines")
+    wanted = ranked.groupBy(F.col("place.doc_key").alias("doc_key")).agg(
+        F.collect_list(F.struct("place.line", "rank")).alias("lines"))
+    lines = saved(_neighbourhoods(keyed.join(wanted, "doc_key").select("text", "lines")), "neighbourhoods")
+
+    # One word differs: the same place left out of lines of the same length.
+    # All such lines are one word apart, so each is held against the earliest.
+    left_out = (lines.select("rank", F.size("words").alias("n"), F.posexplode("variants").alias("at", "variant"))
+                .select("rank", F.xxhash64("n", "at", "variant").alias("key")))
+    earliest = left_out.groupBy("key").agg(F.min("rank").alias("by"), F.max("rank").alias("last")).where("by < last")
+    changed = left_out.join(earliest.select("key", "by"), "key").where("by < rank").select("rank", "by")
+    # One word more: the rest of the longer line is the whole of the other.
+    longer = lines.select("rank", F.explode(F.array_distinct("variants")).alias("hash"))
+    added = longer.join(ranked.select("hash", F.col("rank").alias("by")), "hash").select(
+        F.greatest("rank", "by").alias("rank"), F.least("rank", "by").alias("by"))
+    texts = lines.select("rank", "words")
+    gone = (_one_word_apart(changed.union(added).distinct().join(texts, "rank").join(
+        texts.select(F.col("rank").alias("by"), F.col("words").alias("other")), "by")).distinct()
+        .join(ranked.select("rank", "hash"), "rank").select("hash"))
 
     judged = saved(classes.select("hash", "n_words", "place")
                    .join(gone.withColumn("near", F.lit(True)), "hash", "left"), "judged-lines")

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +32,12 @@ KNOWN_WORDS, TEXTS_AT_ONCE = 400_000, 256
 VOCABULARY = "byte_bpe_50k.json"
 
 
+@lru_cache(maxsize=1)
 def _encoder(path: str):
     """A function from texts to packed 32-bit ids, each ending with id 0.
 
+    It is kept, with the words it knows, for the next tasks of the same process.
+
     The tokenizer never joins what stands before a blank with what follows, so
     a text is encoded blank by blank and repeated words are looked up.  Texts
     with two white-space characters in a row, which it may join, go in whole.
