@@ -9,7 +9,10 @@ full sequences fuller, so the squared fill grows until a sequence is empty.
 
 from __future__ import annotations
 
+import base64
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,45 +29,43 @@ from fleetops.llm.common import saved, table
 GROUP = 16_384
 
 #: Words whose ids a task keeps at hand, and texts that it encodes at once.
-KNOWN_WORDS, TEXTS_AT_ONCE = 400_000, 256
+KNOWN_WORDS, TEXTS_AT_ONCE = 500_000, 256
 
-#: Vocabulary of the tokenizer, looked up in the folder TOKENIZER_DIR.
-VOCABULARY = "byte_bpe_50k.json"
+#: Byte-pair ranks of the tokenizer, looked up in the folder TOKENIZER_DIR, and
+#: the pattern by which it splits texts before pairs are joined.
+VOCABULARY = "byte_bpe_50k.tiktoken"
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @lru_cache(maxsize=1)
 def _encoder(path: str):
-    """A function from texts to packed 32-bit ids, each ending with id 0.
+    """A function from a text to its packed 32-bit ids and a closing id 0.
 
-    It is kept, with the words it knows, for the next tasks of the same process.
-
-    The tokenizer never joins what stands before a blank with what follows, so
-    a text is encoded blank by blank and repeated words are looked up.  Texts
-    with two white-space characters in a row, which it may join, go in whole.
+    The vocabulary never joins what stands before a blank with what follows, so
+    a text is encoded blank by blank and known words are looked up.  Texts with
+    two white-space characters in a row, which it may join, go in whole.  The
+    function is kept, with the words it knows, for the next tasks of a process.
     """
-    import re
-    from tokenizers import Tokenizer
+    import tiktoken
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    whole = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
     double, known = re.compile(r"\s\s"), {}
-    pack = lambda ids: np.asarray(ids, "<u4").tobytes()
 
-    def encode(texts: list[str]) -> list[bytes]:
+    def pack_ids(text: str) -> bytes:
+        ids = whole(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def encode(text: str) -> bytes:
+        if double.search(text):
+            return pack_ids(text) + b"\0\0\0\0"
         if len(known) > KNOWN_WORDS:
             known.clear()
-        pieces, new = [], {}
-        for text in texts:
-            if double.search(text):
-                split = [text]
-            else:
-                first, *rest = text.split(" ")
-                split = [first, *[" " + x for x in rest]]
-            pieces.append(split)
-            new.update(dict.fromkeys(x for x in split if x not in known))
-        for word, found in zip(new, tokenizer.encode_batch_fast(list(new), add_special_tokens=False)):
-            known[word] = pack(found.ids)
-        return [b"".join(map(known.__getitem__, split)) + b"\0\0\0\0" for split in pieces]
+        first, *rest = text.split(" ")
+        for word in set(rest).difference(known):
+            known[word] = pack_ids(" " + word)
+        return pack_ids(first) + b"".join(map(known.__getitem__, rest)) + b"\0\0\0\0"
     return encode
 
 
@@ -75,13 +76,13 @@ def token_pieces(documents: DataFrame, length: int, vocabulary: str) -> DataFram
     ``row`` numbers the pieces of the whole table, in no particular order.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encode, row = _encoder(vocabulary), TaskContext.get().partitionId() << 40
         for batch in batches:
             for a in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.slice(a, TEXTS_AT_ONCE)
                 out = {"at": [], "piece": [], "start": [], "length": [], "ids_crc32": []}
-                for i, ids in enumerate(encode([x or "" for x in part.column("text").to_pylist()])):
+                for i, text in enumerate(part.column("text").to_pylist()):
+                    ids = encode(text or "")
                     n = len(ids) // 4
                     cuts = [0, *range((n - 1) % length + 1, n + 1, length)]
                     for piece, (start, end) in enumerate(zip(cuts[:-1], cuts[1:])):
@@ -184,7 +185,7 @@ def pack(pieces: DataFrame, length: int) -> DataFrame:
 def packed_sequences(documents: DataFrame, length: int = 2048, vocabulary: str | None = None) -> DataFrame:
     """Where each document's tokens stand in sequences of at most ``length``.
 
-    ``vocabulary`` is a tokenizer file that every executor can read; the
+    ``vocabulary`` is a file of byte-pair ranks that every executor can read; the
     default is in the folder that TOKENIZER_DIR names.  Returns one row per
     piece: ``doc_id``, ``piece``, ``start`` (ids of the document before it),
     ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``.  Null and empty
