@@ -110,8 +110,10 @@ def backup_durations_rolling(spark: SparkSession, root: str, now: dt.datetime |
     reporting = durations.select("server").distinct()
     existing = (sinks.read_published(spark, table, schema(ROLLING_SCHEMA))
                 if table else spark.createDataFrame([], ROLLING_SCHEMA))
-    rolled = sinks.append_rolling(existing, durations, "started", days, now, reporting)
-    rolled = rolled.dropDuplicates(["server", "run_id"])
+    # A run that was stored before it ended gets tonight's row instead.
+    earlier = existing.join(durations, ["server", "run_id"], "left_anti")
+    rolled = sinks.append_rolling(earlier, durations.dropDuplicates(["server", "run_id"]),
+                                  "started", days, now, reporting)
     if table:
         sinks.write_version(rolled, table, sinks.new_version(now))
     return rolled.select("server", "run_id", "run_date", "start_time", "end_time", "seconds")

@@ -30,19 +30,11 @@ def run_time(spark: SparkSession, root: str, now: dt.datetime | None = None) ->
     pinned = spark.conf.get(RUN_TIME_CONF, None)
     if pinned:
         return dt.datetime.fromisoformat(pinned)
-    key = (spark.sparkContext.applicationId, root)
-    if key not in _RUN_TIMES:
-        last = read_table(spark, root, "fleet_servers").agg(F.max("collected_at")).first()[0]
-        if last is None:
-            return dt.datetime.combine(dt.date.today(), dt.time())
-        midnight = dt.datetime.combine(last.date(), dt.time())
-        _RUN_TIMES[key] = midnight if last == midnight else midnight + dt.timedelta(days=1)
-    return _RUN_TIMES[key]
-
-
-#: Run times already derived, per application and fleet root (one small
-#: aggregate per root instead of one per job).
-_RUN_TIMES: dict[tuple[str, str], dt.datetime] = {}
+    last = read_table(spark, root, "fleet_servers").agg(F.max("collected_at")).first()[0]
+    if last is None:
+        return dt.datetime.combine(dt.date.today(), dt.time())
+    midnight = dt.datetime.combine(last.date(), dt.time())
+    return midnight if last == midnight else midnight + dt.timedelta(days=1)
 
 
 def audit_rows(df: DataFrame, *, source: str, type_: str, errnr: int, actor: str) -> DataFrame:
@@ -83,6 +75,6 @@ def log_failure(spark: SparkSession, path: str | None, source: str, server: str
     if not path:
         return
     row = spark.createDataFrame(
-        [(server, None, actor, actor, now, None, str(error)[:4000], 50000, "ERROR", source)],
+        [(server, None, actor, actor, now, None, str(error), 50000, "ERROR", source)],
         AUDIT_LOG)
     append_audit_log(row, path)

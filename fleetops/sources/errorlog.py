@@ -38,23 +38,6 @@ def well_formed(line: str = "line") -> Column:
     return line.rlike(LINE_PATTERN) & ts.isNotNull()
 
 
-def with_parsed(lines: DataFrame) -> DataFrame:
-    """Add ``log_date, process_info, log_text`` (NULL for malformed lines).
-
-    One regular-expression match validates the layout; the fields are then
-    cut at fixed positions, which is far cheaper than extracting every group
-    with its own regex evaluation.
-    """
-    line = F.col("line")
-    ok = line.rlike(LINE_PATTERN)
-    ts, token, text = _fields(line)
-    return lines.select(
-        "*",
-        F.when(ok, ts).alias("log_date"),
-        F.when(ok, token).alias("process_info"),
-        F.when(ok, text).alias("log_text"))
-
-
 def parse_errorlog(lines: DataFrame) -> DataFrame:
     """Well-formed lines as ``(server, file_name, line_no, log_date,
     process_info, log_text)``; repeated lines are kept.  The layout is

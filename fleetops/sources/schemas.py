@@ -97,7 +97,17 @@ VERSION_REGISTRY = schema(
     "server string, tab_proc_name string, version string, created timestamp_ntz, "
     "modified timestamp_ntz, procvers string")
 
+INDEX_MAINTENANCE = schema(
+    "server string, db string, table_schema string, tablename string, indexname string, mode string, "
+    "fragmentation double, error_message string, started_at timestamp_ntz, ended_at timestamp_ntz")
+
+SIZING_REQUESTS = schema(
+    "request_id bigint, server string, mode string, db_name string, tier string, service string, "
+    "description string, creator string, requested_at timestamp_ntz")
+
 TABLES: dict[str, StructType] = {
+    "index_maintenance": INDEX_MAINTENANCE,
+    "sizing_requests": SIZING_REQUESTS,
     "fleet_servers": FLEET_SERVERS,
     "config_observations": CONFIG_OBSERVATIONS,
     "database_observations": DATABASE_OBSERVATIONS,

@@ -19,7 +19,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -101,10 +101,9 @@ def read_published(spark: SparkSession, path: str, schema: StructType | None = N
         if schema is None:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)
-    reader = spark.read.option("basePath", path)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(f"{path}/version={version}").drop("version")
+    if schema is None:
+        return _read_version(spark, path, version)
+    return spark.read.option("basePath", path).schema(schema).parquet(f"{path}/version={version}").drop("version")
 
 
 def write_version(df: DataFrame, path: str, version: str,
@@ -122,6 +121,20 @@ def write_version(df: DataFrame, path: str, version: str,
     writer.parquet(f"{path}/version={version}")
 
 
+def _read_version(spark: SparkSession, path: str, version: str) -> DataFrame:
+    """One version of a published table, its partition values as written.
+
+    Partition values are names (servers, releases), so they are read as strings:
+    a guessed type would turn the server ``0042`` into the number 42.
+    """
+    first = f"{path}/version={version}"
+    found = spark.read.option("mergeSchema", "true").option("basePath", path).parquet(first)
+    inside = {f.name for f in spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true")
+              .parquet(first).schema.fields}
+    fields = [f if f.name in inside else StructField(f.name, StringType()) for f in found.schema.fields]
+    return spark.read.schema(StructType(fields)).option("basePath", path).parquet(first).drop("version")
+
+
 def publish_slices(df: DataFrame, path: str, reporting: DataFrame | Iterable[str],
                    version: str | None = None, partition: str = "server",
                    partition_by: list[str] | None = None) -> str:
@@ -140,8 +153,7 @@ def publish_slices(df: DataFrame, path: str, reporting: DataFrame | Iterable[str
     previous = latest_version(spark, path)
     rows = df.join(reporting, partition, "left_semi")
     if previous is not None:
-        old = (spark.read.option("basePath", path).parquet(f"{path}/version={previous}")
-               .drop("version"))
+        old = _read_version(spark, path, previous)
         rows = old.join(reporting, partition, "left_anti").unionByName(rows, allowMissingColumns=True)
     write_version(rows, path, version, partition_by or [partition])
     return version
@@ -160,8 +172,7 @@ def read_by_release(spark: SparkSession, path: str) -> DataFrame:
     version = latest_version(spark, path)
     if version is None:
         raise FileNotFoundError(path)
-    return (spark.read.option("mergeSchema", "true").option("basePath", path)
-            .parquet(f"{path}/version={version}").drop("version"))
+    return _read_version(spark, path, version)
 
 
 def write_new_location(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

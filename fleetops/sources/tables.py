@@ -32,16 +32,3 @@ def read_stream(spark: SparkSession, path: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
-
-
-class Fleet:
-    """Lazy accessors for every fleet table under one root folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLES:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)

@@ -40,7 +40,3 @@ def run(query: StreamingQuery, timeout_s: int | None = None) -> StreamingQuery:
     if query.exception() is not None:
         raise query.exception()
     return query
-
-
-def read_versioned(spark, path: str, schema) -> DataFrame:
-    return sinks.read_published(spark, path, schema)

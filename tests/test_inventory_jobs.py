@@ -29,7 +29,7 @@ def test_unsafe_assemblies_of_readable_databases(spark, sf001):
         (server, db, "a3", None, True),                 # unknown permission set
         (server, db, "a4", "safe_access", True),
         (server, "no_such_db", "a5", "UNSAFE_ACCESS", True),
-        (server, db, "Microsoft.SqlServer.Types", "UNSAFE_ACCESS", False),
+        (server, db, "Vendor.Geometry", "UNSAFE_ACCESS", False),
     ]
     inv = spark.createDataFrame(rows, "server string, db_name string, name string, "
                                       "permission_set_desc string, is_user_defined boolean")

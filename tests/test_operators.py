@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetops.operators import backups, history, security
+from fleetops.plans import indexes as indexes_plans
 from fleetops.sources import errorlog, sinks
 
 T = dt.datetime
@@ -228,3 +229,24 @@ def test_rebuild_databases_primary_bypasses_exclusion(spark):
     prim = spark.createDataFrame([("s", "pr")], "server string, name string")
     out = indexes.rebuild_databases(cur, catalog.exclusion_list(admin, "rebuild"), prim).collect()
     assert [(r.database_name, r.is_excluded) for r in out] == [("pr", True)]
+
+
+def test_published_names_survive_reading_back(spark, tmp_path):
+    path = str(tmp_path / "published")
+    rows = lambda *r: spark.createDataFrame(list(r), "server string, release string, name string")
+    sinks.publish_by_release(rows(("0042", "2014", "a"), ("S2", "2016", "b")), path, ["0042", "S2"], "1")
+    sinks.publish_by_release(rows(("S3", "unknown", "c")), path, ["S3"], "2")
+    got = {(r.server, r.release, r.name) for r in sinks.read_by_release(spark, path).collect()}
+    assert got == {("0042", "2014", "a"), ("S2", "2016", "b"), ("S3", "unknown", "c")}
+
+
+def test_compaction_keeps_rows_without_a_partition_value(spark, tmp_path):
+    source, target = str(tmp_path / "source"), str(tmp_path / "target")
+    part = spark.createDataFrame([(i, None if i % 3 == 0 else f"d{i % 3}") for i in range(30)], "x int, day string")
+    part.repartition(6, "x").write.partitionBy("day").parquet(source)
+    spark.createDataFrame([(99, "single")], "x int, day string").coalesce(1).write.mode("append").partitionBy("day").parquet(source)
+    report = indexes_plans.compact_table(spark, source, target, "day")
+    assert report.where("day = 'single' and rewritten").isEmpty()
+    want = spark.read.parquet(source)
+    assert sorted(map(str, spark.read.parquet(target).select("x", "day").collect())) == sorted(
+        map(str, want.select("x", "day").collect()))
