@@ -280,8 +280,9 @@ def near_duplicates(documents: DataFrame, k: int = 5, percent: int = 80) -> Data
     Words are split at white space and compared without the case of A-Z.
 
     Returns one row per row of ``documents``: ``doc_id``, ``doc_key`` (the hash
-    ``xxhash64(doc_id, text)``), ``n_shingles`` and ``component_id``, the
-    smallest ``doc_id`` reachable by links.  Null and
+    ``xxhash64(doc_id, text)``), ``n_shingles``, ``component_id``, the smallest
+    ``doc_id`` reachable by links, and ``group``, a number of the group that
+    tells groups apart even where ids repeat.  Null and
     empty texts have no shingles and are linked with nothing; a text shorter
     than ``k`` words is one shingle.  Equal sets are linked whatever their
     order.  Rows without an id are grouped but never name a group.
@@ -297,11 +298,11 @@ def near_duplicates(documents: DataFrame, k: int = 5, percent: int = 80) -> Data
                .join(groups, "node", "left").withColumn("label", F.coalesce("label", "node")))
     classes = saved(classes, "classes")
     names = classes.groupBy("label").agg(F.min("least").alias("component_id"))
-    classes = saved(classes.join(names, "label").select("node", "check", "component_id"), "named-classes")
+    classes = saved(classes.join(names, "label").select("node", "check", "component_id", "label"), "named-classes")
     return (sets.join(classes, ["node", "check"], "left")
             .select("doc_id", "doc_key", "n_shingles",
                     F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-                    .alias("component_id")))
+                    .alias("component_id"), F.col("label").alias("group")))
 
 
 def one_of_each(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
@@ -311,10 +312,10 @@ def one_of_each(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFram
     without words all stay, as they are linked with nothing.
     """
     groups = saved(near_duplicates(documents, k, percent).where("n_shingles > 0"), "groups")
-    first = groups.groupBy("component_id").agg(
+    first = groups.groupBy("group").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "doc_key"))["doc_key"].alias("kept"))
-    judged = saved(groups.groupBy("doc_key").agg(F.first("component_id").alias("component_id"), F.count("*").alias("n"))
-                   .join(first, "component_id", "left")
+    judged = saved(groups.groupBy("doc_key").agg(F.first("group").alias("group"), F.count("*").alias("n"))
+                   .join(first, "group")
                    .select("doc_key", "n", (F.col("kept") == F.col("doc_key")).alias("stays")), "judged")
     key = F.xxhash64(documents["doc_id"], documents["text"])
     gone, again = judged.where("not stays or n > 1"), judged.where("stays and n > 1")
@@ -326,4 +327,4 @@ def one_of_each(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFram
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near-copy groups of all documents: 3-word shingles, 90 percent in common."""
-    return near_duplicates(table(spark, root, "documents"), k=3, percent=90).drop("doc_key")
+    return near_duplicates(table(spark, root, "documents"), k=3, percent=90).drop("doc_key", "group")
