@@ -10,10 +10,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetops.functions.columns import ts_literal
+from fleetops.functions.columns import ntz_micros, ts_literal
 
 
 def not_null(cols: Sequence[str]):
@@ -45,15 +45,18 @@ def latest_run(df: DataFrame, ts: str, by: Sequence[str] = ("server",)) -> DataF
     return df.join(latest, [*by, ts], "left_semi")
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], ts: str = "changedate") -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], ts: str = "changedate",
+                   row_ids: Sequence[str] = ()) -> DataFrame:
     """Every row at its key's greatest ``ts``; ties all stay.
 
-    Rows with a NULL key part or time are dropped first.  ``rank() == 1`` is
+    Rows without a time are dropped first, and so are rows with a NULL key part
+    unless ``row_ids`` names columns that identify them.  ``rank() == 1`` is
     planned with a partial window-group limit before the shuffle, so only the
     locally newest rows of each key are exchanged.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(ts).desc())
-    return (df.where(not_null([*keys, ts]))
+    named = not_null(keys)
+    w = Window.partitionBy(*keys, *[F.when(~named, F.col(c)) for c in row_ids]).orderBy(F.col(ts).desc())
+    return (df.where(not_null([ts]) if row_ids else not_null([*keys, ts]))
             .withColumn("_rank", F.rank().over(w))
             .where(F.col("_rank") == 1)
             .drop("_rank"))
@@ -116,19 +119,39 @@ def split_runs(obs: DataFrame, ts: str, by: Sequence[str] = ("server",)):
 
 
 def track(history: DataFrame, snapshot: DataFrame, keys: Sequence[str],
-          payload: Sequence[str], now: dt.datetime, days: int = 90):
+          payload: Sequence[str], now: dt.datetime, days: int = 90,
+          row_ids: Sequence[str] = ()):
     """One change-tracking run.
 
     Expires the history, takes each key's latest remaining rows, diffs the
     snapshot against them and stamps the new and changed rows with ``now``.
     Returns ``(history, changes, latest)``: the expired history plus the
-    changes, the changes alone, and the current state to publish.
+    changes, the changes alone, and the current state to publish.  An object
+    whose key has a NULL part is told apart by ``row_ids``.
     """
     cols = [*keys, *payload]
     kept = expire(history.select(*cols, "changedate"), "changedate", days, now)
-    latest_before = latest_per_key(kept, keys, "changedate")
+    latest_before = latest_per_key(kept, keys, "changedate", row_ids)
     changes = (snapshot_diff(snapshot, latest_before, cols)
                .withColumn("changedate", ts_literal(now)))
     new_history = kept.unionByName(changes)
-    latest = latest_per_key(new_history, keys, "changedate")
+    latest = latest_per_key(new_history, keys, "changedate", row_ids)
     return new_history, changes, latest
+
+
+def outages(obs: DataFrame, keys: Sequence[str], online: Column, ts: str, now: dt.datetime) -> DataFrame:
+    """Unbroken series of observation times at which no row of a key is ``online``.
+
+    Output: keys, ``offline_from``, ``online_again`` (NULL while it lasts),
+    ``observations`` and ``hours`` (to ``now`` while it lasts).
+    """
+    times = obs.where(F.col(ts).isNotNull()).groupBy(*keys, ts).agg(
+        F.coalesce(F.bool_or(online), F.lit(False)).alias("_up"))
+    later = Window.partitionBy(*keys).orderBy(F.col(ts).desc())
+    down = (times.withColumn("online_again", F.last(F.when(F.col("_up"), F.col(ts)), ignorenulls=True).over(later))
+            .where(~F.col("_up")))
+    end = ntz_micros(F.coalesce(F.col("online_again"), ts_literal(now)))
+    return (down.groupBy(*keys, "online_again")
+            .agg(F.min(ts).alias("offline_from"), F.count("*").alias("observations"))
+            .select(*keys, "offline_from", "online_again", "observations",
+                    ((end - ntz_micros("offline_from")) / 3.6e9).alias("hours")))

@@ -56,9 +56,9 @@ def new_log_entries(events: DataFrame, logged: DataFrame) -> DataFrame:
     return events.join(relevant, ["server", "action_time", "db", "message"], "left_anti")
 
 
-#: Most copies of one log line that a single task numbers; a larger group of
-#: identical lines is cut into chunks of this size spread over tasks.
-NUMBERING_CHUNK = 1 << 20
+#: Copies of one log line that are numbered together; every group of identical
+#: lines is dealt out to tasks in chunks of this size.
+NUMBERING_CHUNK = 1 << 16
 
 
 def number_log_lines(parsed: DataFrame,
@@ -76,8 +76,8 @@ def number_log_lines(parsed: DataFrame,
     * only distinct lines within the same second are ordered by a window,
       which gives each the number of its first copy;
     * each distinct line is expanded back into its copies with consecutive
-      numbers; a group larger than ``chunk`` is cut into chunks that are
-      spread over tasks before expanding.
+      numbers, ``chunk`` copies at a time, and these chunks are spread over
+      tasks before expanding.
 
     Since time leads the order, this equals one global row_number.  The
     process token breaks the last ties, so the numbers do not depend on how
@@ -99,17 +99,13 @@ def number_log_lines(parsed: DataFrame,
               .join(offsets, ["server", "_day", "_sec"])
               .withColumn("_first", F.col("_offset") + F.col("_before") + 1)
               .select(*cols, "_first", "_n"))
-    small = firsts.where(F.col("_n") <= chunk).withColumn(
-        "_k", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_n") - 1)))
     spread = int(parsed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     last_chunk = F.floor((F.col("_n") - 1) / chunk).cast("bigint")
-    chunks = (firsts.where(F.col("_n") > chunk)
-              .withColumn("_c", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)))
+    chunks = (firsts.withColumn("_c", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)))
               .repartition(spread, "_first", "_c"))
-    big = chunks.withColumn("_k", F.explode(F.sequence(
-        F.col("_c") * chunk, F.least(F.col("_n"), (F.col("_c") + 1) * chunk) - 1))).drop("_c")
-    return (small.unionByName(big)
-            .select(*cols, (F.col("_first") + F.col("_k")).cast("int").alias("line_number")))
+    copies = chunks.withColumn("_k", F.explode(F.sequence(
+        F.col("_c") * chunk, F.least(F.col("_n"), (F.col("_c") + 1) * chunk) - 1)))
+    return copies.select(*cols, (F.col("_first") + F.col("_k")).cast("int").alias("line_number"))
 
 
 def readable_databases(current: DataFrame) -> DataFrame:

@@ -7,12 +7,19 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
+from fleetops.operators.security import new_log_entries
+from fleetops.session import shared_dir
 from fleetops.sources.schemas import AUDIT_LOG
+from fleetops.sources.sinks import read_or_empty
 from fleetops.sources.tables import read_table
 
 log = logging.getLogger("fleetops")
 
+#: The audit log as stored, with its partition column.
+STORED_AUDIT_LOG = StructType(AUDIT_LOG.fields + [StructField("log_day", DateType(), True)])
+
 #: Session setting that pins the run time of the nightly jobs (ISO format).
 RUN_TIME_CONF = "fleetops.run_time"
 
@@ -68,6 +75,20 @@ def append_audit_log(events: DataFrame, path: str) -> None:
      .write.mode("append").partitionBy("log_day").parquet(path))
 
 
+def append_new_events(events: DataFrame, path: str) -> DataFrame:
+    """Append the audit rows that the log does not hold yet and return them.
+
+    The log is both read and appended, so the new rows are checkpointed in the
+    shared folder first: the append never races the read of the same path.
+    """
+    spark = events.sparkSession
+    logged = read_or_empty(spark, path, STORED_AUDIT_LOG)
+    shared_dir(spark)
+    new = new_log_entries(events, logged).checkpoint()
+    append_audit_log(new, path)
+    return new
+
+
 def log_failure(spark: SparkSession, path: str | None, source: str, server: str | None,
                 error: BaseException, now: dt.datetime, actor: str) -> None:
     """Write one ERROR row for a failed job step (when an audit log is given)."""

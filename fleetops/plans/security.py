@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from fleetops.functions.columns import client_address, ntz_micros, quoted_text
 from fleetops.operators import security as ops
 from fleetops.operators.catalog import current_rows
-from fleetops.plans.common import append_audit_log, log_failure, run_time
+from fleetops.plans.common import STORED_AUDIT_LOG, append_new_events, log_failure, run_time
 from fleetops.sources import errorlog, sinks
-from fleetops.sources.schemas import AUDIT_LOG, schema
-from fleetops.session import shared_dir
+from fleetops.sources.schemas import schema
 from fleetops.sources.tables import read_table
 
 
@@ -67,26 +66,13 @@ def harvest_failed_logins(spark: SparkSession, root: str, audit_log: str | None
     if not audit_log:
         return events
     try:
-        logged = sinks.read_or_empty(spark, audit_log, _audit_schema())
-        new = ops.new_log_entries(events, logged)
-        # The audit log is both read and appended: cut the lineage first
-        # (reliable checkpoint in the shared folder) so the append never
-        # races the read of the same path.
-        shared_dir(spark)
-        new = new.checkpoint()
-        append_audit_log(new, audit_log)
-        return new
+        return append_new_events(events, audit_log)
     except Exception as error:
         log_failure(spark, audit_log, ops.FAILED_LOGIN_SOURCE, None, error,
                     run_time(spark, root, now), actor)
         raise
 
 
-def _audit_schema():
-    from pyspark.sql.types import DateType, StructField, StructType
-    return StructType(AUDIT_LOG.fields + [StructField("log_day", DateType(), True)])
-
-
 def number_log_lines(spark: SparkSession, root: str) -> DataFrame:
     """Parsed lines numbered from 1 per server and day in time order."""
     return ops.number_log_lines(parsed_log(spark, root)).select(
@@ -411,4 +397,4 @@ def audit_log_warnings(spark: SparkSession, root: str, audit_log: str | None = N
         F.concat(F.lit("no backup since "), F.coalesce(F.col("last_backup").cast("string"), F.lit("ever")))
         .alias("message"))
     append(audit_rows(stale, source="BACKUP_CHECK", type_="WARNING", errnr=78998, actor=actor), audit_log)
-    return spark.read.schema(_audit_schema()).parquet(audit_log).drop("log_day")
+    return spark.read.schema(STORED_AUDIT_LOG).parquet(audit_log).drop("log_day")

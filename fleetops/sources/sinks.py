@@ -39,7 +39,7 @@ def read_or_empty(spark: SparkSession, path: str | None, schema: StructType) ->
 
 def append_history(changes: DataFrame, path: str) -> None:
     """Append change rows to a history partitioned by change day."""
-    (changes.withColumn("change_day", F.to_date("changedate"))
+    (changes.withColumn("change_day", F.to_date("changedate")).hint("rebalance", "change_day")
      .write.mode("append").partitionBy("change_day").parquet(path))
 
 
@@ -64,7 +64,7 @@ def init_history(snapshot: DataFrame, path: str, now: dt.datetime) -> bool:
     if path_exists(spark, path):
         return False
     stamped = snapshot.withColumn("changedate", F.lit(now).cast("timestamp_ntz"))
-    stamped.withColumn("change_day", F.to_date("changedate")).write \
+    stamped.withColumn("change_day", F.to_date("changedate")).hint("rebalance", "change_day").write \
         .mode("errorifexists").partitionBy("change_day").parquet(path)
     return True
 
@@ -114,7 +114,10 @@ def write_version(df: DataFrame, path: str, version: str,
     ``replace`` a retried streaming micro-batch rewrites the version its own
     batch id names, which keeps the batch idempotent.
     """
-    writer = df.write.mode("overwrite" if replace else "errorifexists") \
+    # Rows of one partition meet before the write, so it gets few files; adaptive
+    # execution splits a partition too large for one task.
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    writer = rows.write.mode("overwrite" if replace else "errorifexists") \
         .option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
