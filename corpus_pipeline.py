@@ -19,17 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetops.llm import decontamination, line_dedup, near_duplicates, packing, toxicity
-from fleetops.llm.common import saved, table
-
-
-def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """``docs`` without the rows that ``gone`` names by ``doc_key``."""
-    return docs.join(gone, F.xxhash64(docs["doc_id"], docs["text"]) == gone["doc_key"], "left_anti")
+from fleetops.llm.common import saved, table, without
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     model = toxicity.fitted_on(docs, table(spark, sf_dir, "labels"))
-    return _without(docs, toxicity.score_severity(docs, model).where("toxic"))
+    return toxicity.without_toxic(docs, model)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +38,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     found = decontamination.benchmark_overlap(docs, table(spark, sf_dir, "benchmark"))
-    return _without(docs, found.where("n_hit > 0"))
+    return without(docs, found.where("n_hit > 0"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

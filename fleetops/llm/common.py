@@ -25,6 +25,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def without(documents: DataFrame, gone: DataFrame) -> DataFrame:
+    """``documents`` without the rows that ``gone`` names by ``doc_key``.
+
+    The keys are stored first.  Spark then knows their size before it plans the
+    join: up to its broadcast limit they go to the texts, which stay in place.
+    """
+    keys = saved(gone.select(F.col("doc_key").alias("__key")).distinct(), "gone")
+    return documents.join(keys, F.xxhash64(documents["doc_id"], documents["text"]) == keys["__key"], "left_anti")
+
+
 def partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, which grows with the data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

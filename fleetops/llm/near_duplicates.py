@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetops.llm.common import partitions, saved, table
+from fleetops.llm.common import partitions, saved, table, without
 from fleetops.llm.graph import components
 from fleetops.llm.text import buffers, mix, parts, words
 
@@ -317,12 +317,12 @@ def one_of_each(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFram
     judged = saved(groups.groupBy("doc_key").agg(F.first("group").alias("group"), F.count("*").alias("n"))
                    .join(first, "group")
                    .select("doc_key", "n", (F.col("kept") == F.col("doc_key")).alias("stays")), "judged")
-    key = F.xxhash64(documents["doc_id"], documents["text"])
-    gone, again = judged.where("not stays or n > 1"), judged.where("stays and n > 1")
-    single = documents.join(gone, key == gone["doc_key"], "left_anti")
+    single = without(documents, judged.where("not stays or n > 1"))
+    again = saved(judged.where("stays and n > 1").select("doc_key"), "repeated-rows")
     if again.isEmpty():
         return single
-    return single.union(documents.join(again, key == again["doc_key"], "left_semi").dropDuplicates(["doc_id", "text"]))
+    return single.union(documents.join(
+        again, F.xxhash64(documents["doc_id"], documents["text"]) == again["doc_key"], "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -156,6 +156,20 @@ def fit_severity(labelled: DataFrame, grades: int | None = None) -> SeverityMode
     return SeverityModel(features, weights, np.sort(thresholds), float(score[order][at] + above) / 2)
 
 
+def _scorer(model: SeverityModel):
+    """Scores of the whole texts in a column, as a function for tasks."""
+    find = _known(model.features)
+
+    def scores(texts: pa.Array) -> np.ndarray:
+        raw, offsets = buffers(texts)
+        out = [np.empty(0)]
+        for a, b in parts(offsets):
+            at, owners = find(*_features(words(raw, offsets[a:b + 1], ALPHANUMERIC)))
+            out.append(np.bincount(owners, weights=model.weights[at], minlength=b - a))
+        return np.concatenate(out)
+    return scores
+
+
 def score_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
     """``doc_id``, ``doc_key``, ``severity`` and ``toxic`` of every whole text.
 
@@ -163,23 +177,34 @@ def score_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
     above the cut with the fewest mistakes among the labelled texts.  Null and empty texts have no features and score as
     such.  ``doc_key`` is ``xxhash64(doc_id, text)``.
     """
-    find = _known(model.features)
+    scores = _scorer(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            raw, offsets = buffers(batch.column("text"))
-            for a, b in parts(offsets):
-                at, owners = find(*_features(words(raw, offsets[a:b + 1], ALPHANUMERIC)))
-                score = np.bincount(owners, weights=model.weights[at], minlength=b - a)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(a, b - a), batch.column("doc_key").slice(a, b - a),
-                     pa.array(model.severity(score)), pa.array(score > model.cut)],
-                    names=["doc_id", "doc_key", "severity", "toxic"])
+            score = scores(batch.column("text"))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("doc_key"),
+                 pa.array(model.severity(score)), pa.array(score > model.cut)],
+                names=["doc_id", "doc_key", "severity", "toxic"])
     kind = dict(documents.dtypes)["doc_id"]
     return documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc_key")).mapInArrow(
         run, f"doc_id {kind}, doc_key bigint, severity double, toxic boolean")
 
 
+def without_toxic(documents: DataFrame, model: SeverityModel) -> DataFrame:
+    """``documents`` without those that :func:`score_severity` calls toxic.
+
+    All columns stay as they are.  Each row is judged where it is read, so
+    nothing is shuffled.  Null and empty texts stay.
+    """
+    scores = _scorer(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(scores(batch.column("text")) <= model.cut))
+    return documents.mapInArrow(run, documents.schema)
+
+
 def fitted_on(documents: DataFrame, labels: DataFrame, grades: int = 3) -> SeverityModel:
     """The model for ``documents``, of which ``labels`` marks some as ``toxic``."""
     return fit_severity(saved(labelled_sample(documents, labels, "toxic", TRAINING_ROWS), "labelled-texts"), grades)

@@ -40,6 +40,16 @@ def test_models_without_labels(spark):
     assert all(r.score >= quality.PASSING for r in quality.score_quality(texts, quality.fit_quality(none)).collect())
 
 
+def test_toxic_documents_go_with_all_columns_kept(spark, root):
+    documents = table(spark, root, "documents").withColumn("toxic", F.lit("x")).withColumn("doc_key", F.array(F.col("lang")))
+    model = toxicity.fitted_on(documents, table(spark, root, "labels"))
+    kept = toxicity.without_toxic(documents, model)
+    clean = toxicity.score_severity(documents, model).where("not toxic")
+    assert kept.schema == documents.schema
+    assert 0 < kept.count() == clean.count() < documents.count()
+    assert kept.join(clean, "doc_id", "left_anti").isEmpty()
+
+
 def test_main_text_of_unseen_pages(spark):
     draw = random.Random(77)
     pages = [training_page(draw) for _ in range(150)]
