@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetops.functions.columns import ntz_micros, ts_literal
@@ -56,6 +56,37 @@ def last_backup_per_database(spark: SparkSession, root: str) -> DataFrame:
         "backup_start_date", "type")
 
 
+def restore_sequence(spark: SparkSession, root: str) -> DataFrame:
+    """The backups that restore each current database to its latest point, in order.
+
+    The full backup that finished last, the last differential started since,
+    and every log backup finished after those.  Copy-only and unfinished
+    backups are left out.  A database without a full backup has one row, step 0.
+    """
+    dbs = (current_rows(read_table(spark, root, "database_observations")).where(F.lower("name") != "tempdb")
+           .select("server", F.col("name").alias("database_name"), F.lower("name").alias("_db")).distinct())
+    sets = (read_table(spark, root, "backup_history")
+            .where(F.col("backup_finish_date").isNotNull() & ~F.col("is_copy_only"))
+            .select("server", F.lower("database_name").alias("_db"), "backup_set_id", "type",
+                    "physical_device_name", "backup_start_date", "backup_finish_date"))
+    key, finished = ["server", "_db"], F.struct("backup_finish_date", "backup_set_id")
+    full = sets.where("type = 'D'").groupBy(*key).agg(F.max(finished).alias("full"))
+    since = sets.join(full, key).where(F.col("backup_finish_date") >= F.col("full.backup_finish_date"))
+    last = since.groupBy(*key).agg(F.max(F.when(
+        (F.col("type") == "I") & (F.col("backup_start_date") >= F.col("full.backup_finish_date")), finished)).alias("diff"))
+    base = F.greatest("full.backup_finish_date", "diff.backup_finish_date")
+    chosen = (since.join(last, key)
+              .withColumn("_stage", F.when(F.col("backup_set_id") == F.col("full.backup_set_id"), 0)
+                          .when(F.col("backup_set_id") == F.col("diff.backup_set_id"), 1)
+                          .when((F.col("type") == "L") & (F.col("backup_finish_date") > base), 2))
+              .where("_stage is not null")
+              .select(*key, "_stage", "backup_set_id", "type", "physical_device_name", "backup_finish_date").distinct())
+    order = Window.partitionBy(*key).orderBy("_stage", "backup_finish_date", "backup_set_id")
+    return dbs.join(chosen.withColumn("step", F.row_number().over(order)), key, "left").select(
+        "server", "database_name", F.coalesce("step", F.lit(0)).alias("step"), "backup_set_id", "type",
+        "physical_device_name", "backup_finish_date")
+
+
 #: Default age above which a database's last log backup is late at the
 #: nightly run: log backups run hourly until 22:00, so six hours means several
 #: of the day's last runs left no log backup.
@@ -323,6 +354,34 @@ SELECT *, (epoch_us(TIMESTAMP '{{now}}') - epoch_us(last_log_backup)) / 3.6e9 AS
 FROM lagged
 """
 
+RESTORE_SEQUENCE_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT server, lower(database_name) AS db, backup_set_id, type, physical_device_name,
+    backup_start_date AS started, backup_finish_date AS finished
+  FROM backup_history WHERE backup_finish_date IS NOT NULL AND NOT is_copy_only
+),
+f AS (
+  SELECT * FROM s WHERE type = 'D'
+  QUALIFY row_number() OVER (PARTITION BY server, db ORDER BY finished DESC, backup_set_id DESC) = 1
+),
+i AS (
+  SELECT s.* FROM s JOIN f USING (server, db) WHERE s.type = 'I' AND s.started >= f.finished
+  QUALIFY row_number() OVER (PARTITION BY server, db ORDER BY s.finished DESC, s.backup_set_id DESC) = 1
+),
+l AS (
+  SELECT s.* FROM s JOIN f USING (server, db) LEFT JOIN i USING (server, db)
+  WHERE s.type = 'L' AND s.finished > greatest(f.finished, coalesce(i.finished, f.finished))
+),
+a AS (
+  SELECT *, row_number() OVER (PARTITION BY server, db ORDER BY stage, finished, backup_set_id) AS step
+  FROM (SELECT 0 AS stage, * FROM f UNION ALL SELECT 1, * FROM i UNION ALL SELECT 2, * FROM l)
+),
+d AS (SELECT DISTINCT server, name FROM ({CURRENT_CATALOG_SQL}) WHERE lower(name) <> 'tempdb')
+SELECT d.server, d.name AS database_name, coalesce(a.step, 0) AS step, a.backup_set_id, a.type,
+  a.physical_device_name, a.finished AS backup_finish_date
+FROM d LEFT JOIN a ON a.server = d.server AND a.db = lower(d.name)
+"""
+
 LAST_BACKUP_PER_DATABASE_SQL = f"""
 WITH cur AS ({CURRENT_CATALOG_SQL}),
 sets AS (SELECT DISTINCT * FROM backup_history),

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetops.functions.columns import client_address, ntz_micros, quoted_text
+from fleetops.functions.columns import client_address, ntz_micros, quoted_text, ts_literal
 from fleetops.operators import security as ops
 from fleetops.operators.catalog import current_rows
 from fleetops.plans.common import STORED_AUDIT_LOG, append_new_events, log_failure, run_time
@@ -22,6 +22,9 @@ from fleetops.sources.tables import read_table
 #: it instead of parsing the raw lines again.
 PARSED_LOG_CONF = "fleetops.parsed_errorlog"
 
+#: An integrity check in the log: the database's name, then the result.
+CHECKDB_PATTERN = r"(?is)^CHECKDB for database '(.*)' finished (.*)$"
+
 #: Columns of the typed log records.
 PARSED_LOG = schema("server string, file_name string, line_no bigint, log_date timestamp_ntz, "
                     "process_info string, log_text string")
@@ -170,6 +173,68 @@ def integrity_checks(spark: SparkSession, root: str) -> DataFrame:
                       "max_minutes", "checks_with_errors")
 
 
+def overdue_integrity_checks(spark: SparkSession, root: str, now: dt.datetime | None = None,
+                             days: int = 7) -> DataFrame:
+    """Online databases and their last integrity checks, clean or not.
+
+    ``is_overdue`` flags a database without a clean check in the last ``days``
+    days.  A database's name may hold quotes; it ends at the last
+    ``' finished`` of the line.  Names are compared without case.
+    """
+    cutoff = ts_literal(run_time(spark, root, now) - dt.timedelta(days=days))
+    dbs = (current_rows(read_table(spark, root, "database_observations"))
+           .where((F.upper("state_desc") == "ONLINE") & (F.lower("name") != "tempdb"))
+           .select("server", F.col("name").alias("database_name"), F.lower("name").alias("_db")).distinct())
+    lines = read_table(spark, root, "checkdb_lines").select(
+        "server", "line", F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"))
+    text = F.col("log_text")
+    checks = (errorlog.parse_errorlog(lines).where(text.rlike(CHECKDB_PATTERN))
+              .groupBy("server", F.lower(F.regexp_extract(text, CHECKDB_PATTERN, 1)).alias("_db"))
+              .agg(F.max("log_date").alias("last_check"),
+                   F.max(F.when(F.lower(F.regexp_extract(text, CHECKDB_PATTERN, 2)).startswith("without errors"),
+                                F.col("log_date"))).alias("last_clean_check")))
+    return dbs.join(checks, ["server", "_db"], "left").select(
+        "server", "database_name", "last_check", "last_clean_check",
+        (F.col("last_clean_check").isNull() | (F.col("last_clean_check") < cutoff)).alias("is_overdue"))
+
+
+def logins_after_failures(spark: SparkSession, root: str, threshold: int = 5) -> DataFrame:
+    """Successful logins that follow at least ``threshold`` failures of the
+    same login since its previous success: the mark of a guessed password.
+
+    Each event counts once.  Failures at the very time of a success belong to
+    the next one.  Successes are numbered by running counts within a day on
+    top of a running count of days, so a login under attack is not one task.
+    """
+    text = F.lower("log_text")
+    failed, succeeded = text.startswith("login failed for user"), text.startswith("login succeeded for user")
+    times = (parsed_log(spark, root).where(failed | succeeded)
+             .select("server", "log_date", "process_info", "log_text").distinct()
+             .withColumn("login_name", quoted_text("log_text")).where("login_name is not null")
+             .groupBy("server", "login_name", F.to_date("log_date").alias("_day"), "log_date")
+             .agg(F.count_if(failed).alias("_failed"), F.max(succeeded.cast("int")).alias("_success")))
+    login = ["server", "login_name"]
+    earlier_days = Window.partitionBy(*login).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (times.groupBy(*login, "_day").agg(F.sum("_success").alias("_n"))
+            .select(*login, "_day", F.coalesce(F.sum("_n").over(earlier_days), F.lit(0)).alias("_before")))
+    so_far = Window.partitionBy(*login, "_day").orderBy("log_date").rowsBetween(Window.unboundedPreceding, 0)
+    number = F.col("_before") + F.sum("_success").over(so_far)
+    # A success closes the series of its number; failures count for the next one.
+    marks = times.join(days, [*login, "_day"]).withColumn("_number", number)
+    part = F.explode(F.array(
+        F.struct((F.col("_number") + 1).alias("series"), F.col("_failed").alias("failures"),
+                 F.when(F.col("_failed") > 0, F.col("log_date")).alias("failed_at"),
+                 F.lit(None).cast("timestamp_ntz").alias("succeeded_at")),
+        F.struct(F.col("_number").alias("series"), F.lit(0).cast("bigint").alias("failures"),
+                 F.lit(None).cast("timestamp_ntz").alias("failed_at"),
+                 F.when(F.col("_success") == 1, F.col("log_date")).alias("succeeded_at"))))
+    return (marks.select(*login, part.alias("p")).groupBy(*login, "p.series")
+            .agg(F.max("p.succeeded_at").alias("succeeded_at"), F.sum("p.failures").alias("failures"),
+                 F.min("p.failed_at").alias("first_failure"))
+            .where(F.col("succeeded_at").isNotNull() & (F.col("failures") >= threshold))
+            .select(*login, "succeeded_at", "failures", "first_failure"))
+
+
 def top_failed_login_clients(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` client addresses with the most failed-login events.
 
@@ -320,6 +385,42 @@ SELECT s.*,
 FROM s
 """
 
+OVERDUE_INTEGRITY_CHECKS_SQL = f"""
+WITH errorlog_lines AS (
+  SELECT server, '' AS file_name, 1 AS line_no, line, collected_at FROM checkdb_lines
+),
+c AS (
+  SELECT server, log_date,
+    regexp_extract(lower(log_text), '(?s)^checkdb for database ''(.*)'' finished (.*)$', ['db', 'result']) AS m
+  FROM ({PARSE_ERRORLOG_SQL}) WHERE regexp_matches(lower(log_text), '(?s)^checkdb for database ''.*'' finished ')
+),
+d AS (
+  SELECT DISTINCT server, name FROM database_observations o
+  WHERE observed_at = (SELECT max(observed_at) FROM database_observations x WHERE x.server = o.server)
+    AND upper(state_desc) = 'ONLINE' AND lower(name) <> 'tempdb'
+)
+SELECT d.server, d.name AS database_name, max(log_date) AS last_check,
+  max(log_date) FILTER (starts_with(m.result, 'without errors')) AS last_clean_check,
+  coalesce(max(log_date) FILTER (starts_with(m.result, 'without errors'))
+           < TIMESTAMP '{{now}}' - INTERVAL 7 DAY, true) AS is_overdue
+FROM d LEFT JOIN c ON c.server = d.server AND m.db = lower(d.name) GROUP BY d.server, d.name
+"""
+
+LOGINS_AFTER_FAILURES_SQL = f"""
+WITH e AS (
+  SELECT DISTINCT server, log_date, process_info, log_text, regexp_extract(log_text, '''([^'']*)''', 1) AS login_name,
+    lower(log_text) LIKE 'login failed for user%' AS failed
+  FROM ({PARSE_ERRORLOG_SQL})
+  WHERE regexp_matches(lower(log_text), '^login (failed|succeeded) for user') AND regexp_matches(log_text, '''[^'']*''')
+),
+s AS (SELECT DISTINCT server, login_name, log_date FROM e WHERE NOT failed),
+p AS (SELECT *, lag(log_date) OVER (PARTITION BY server, login_name ORDER BY log_date) AS previous FROM s)
+SELECT p.server, p.login_name, p.log_date AS succeeded_at, count(*) AS failures, min(e.log_date) AS first_failure
+FROM p JOIN e ON e.failed AND e.server = p.server AND e.login_name = p.login_name AND e.log_date < p.log_date
+  AND (p.previous IS NULL OR e.log_date >= p.previous)
+GROUP BY ALL HAVING count(*) >= 5
+"""
+
 INTEGRITY_CHECKS_SQL = f"""
 WITH e AS (
   SELECT DISTINCT server, log_date, process_info, log_text FROM ({PARSE_ERRORLOG_SQL})

@@ -101,6 +101,8 @@ INDEX_MAINTENANCE = schema(
     "server string, db string, table_schema string, tablename string, indexname string, mode string, "
     "fragmentation double, error_message string, started_at timestamp_ntz, ended_at timestamp_ntz")
 
+CHECKDB_LINES = schema("server string, line string, collected_at timestamp_ntz")
+
 SIZING_REQUESTS = schema(
     "request_id bigint, server string, mode string, db_name string, tier string, service string, "
     "description string, creator string, requested_at timestamp_ntz")
@@ -108,6 +110,7 @@ SIZING_REQUESTS = schema(
 TABLES: dict[str, StructType] = {
     "index_maintenance": INDEX_MAINTENANCE,
     "sizing_requests": SIZING_REQUESTS,
+    "checkdb_lines": CHECKDB_LINES,
     "fleet_servers": FLEET_SERVERS,
     "config_observations": CONFIG_OBSERVATIONS,
     "database_observations": DATABASE_OBSERVATIONS,

@@ -14,7 +14,7 @@ import duckdb
 FLEET_TABLES = [
     "fleet_servers", "config_observations", "database_observations", "file_observations",
     "backup_history", "backup_run_marks", "folder_listing", "errorlog_lines", "index_stats",
-    "principals", "agent_schedules", "admin_config", "index_maintenance",
+    "principals", "agent_schedules", "admin_config", "index_maintenance", "checkdb_lines",
 ]
 
 NOW = dt.datetime(2026, 12, 1)

@@ -14,6 +14,10 @@ def test_backup_coverage(spark, root):
     assert n > 0
 
 
+def test_restore_sequence(spark, root):
+    assert_same(backups.restore_sequence(spark, root), root, backups.RESTORE_SEQUENCE_SQL)
+
+
 def test_last_backup_per_database(spark, root):
     assert_same(backups.last_backup_per_database(spark, root), root,
                 backups.LAST_BACKUP_PER_DATABASE_SQL)

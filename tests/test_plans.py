@@ -16,7 +16,8 @@ JOBS = [
     history.init_history, history.publish_by_release, security.parse_errorlog, security.failed_logins,
     security.harvest_failed_logins, security.number_log_lines, security.failed_logins_by_user_day,
     security.approx_failed_login_users, security.peak_failed_logins, security.errorlog_rotation,
-    security.integrity_checks, security.orphaned_users, security.security_audit,
+    security.integrity_checks, security.overdue_integrity_checks, security.logins_after_failures,
+    security.orphaned_users, security.security_audit, backups.restore_sequence,
     indexes.rebuild_databases, indexes.enumerate_indexes, indexes.fragmented_indexes,
     indexes.index_worklist, indexes.rebuild_load_by_server, indexes.fragmentation_quantiles,
     capacity.normalize_files, capacity.secondary_file_counts, capacity.last_secondary_file,

@@ -18,6 +18,8 @@ def root(request):
     (security.peak_failed_logins, security.PEAK_FAILED_LOGINS_SQL),
     (security.errorlog_rotation, security.ERRORLOG_ROTATION_SQL),
     (security.integrity_checks, security.INTEGRITY_CHECKS_SQL),
+    (security.overdue_integrity_checks, security.OVERDUE_INTEGRITY_CHECKS_SQL),
+    (security.logins_after_failures, security.LOGINS_AFTER_FAILURES_SQL),
     (security.approx_failed_login_users, security.APPROX_FAILED_LOGIN_USERS_SQL),
     (security.orphaned_users, security.ORPHANED_USERS_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
