@@ -27,8 +27,9 @@ from fleetops.llm.common import partitions, saved, table, without
 from fleetops.llm.graph import components
 from fleetops.llm.text import buffers, mix, parts, words
 
-#: Shingles and documents that a task counts and sends on together.
-CHUNK_SHINGLES, CHUNK_DOCUMENTS = 1 << 20, 60_000
+#: Shingles that a task counts and sends on together, and the most documents
+#: among them, since those are numbered in 16 bits.
+CHUNK_SHINGLES, CHUNK_DOCUMENTS = 1 << 20, 1 << 16
 
 #: The most common shingles that a prefix may demand, and what verifying a
 #: candidate costs, in postings read.
@@ -141,12 +142,15 @@ def _packed(documents: DataFrame, k: int, buckets: int) -> DataFrame:
                     if size[i] and x not in seen:
                         seen.add(x)
                         new[i] = True
+                if n_documents + int(new.sum()) > CHUNK_DOCUMENTS:
+                    yield pack(chunk, *held)
+                    chunk, held, n_shingles, n_documents = chunk + 1, ([], [], [], []), 0, 0
                 keep = new[owners]
                 number = np.cumsum(new) - 1 + n_documents
                 for to, x in zip(held, (hashes[keep], number[owners[keep]], node[new], size[new])):
                     to.append(x)
                 n_shingles, n_documents = n_shingles + int(keep.sum()), n_documents + int(new.sum())
-                if n_shingles >= CHUNK_SHINGLES or n_documents >= CHUNK_DOCUMENTS:
+                if n_shingles >= CHUNK_SHINGLES:
                     yield pack(chunk, *held)
                     chunk, held, n_shingles, n_documents = chunk + 1, ([], [], [], []), 0, 0
         if n_documents:

@@ -18,6 +18,9 @@ import pyarrow as pa
 #: Bytes of text hashed at once; a longer single text is a part of its own.
 PART_BYTES = 1 << 20
 
+#: Texts hashed at once, however short they are.
+PART_ROWS = 1 << 14
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_MULTIPLIER), -1, 1 << 64))
 _LETTERS = np.random.default_rng(20231).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -103,11 +106,11 @@ def buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def parts(offsets: np.ndarray, size: int = PART_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges whose texts have about ``size`` bytes together."""
+    """Row ranges of at most PART_ROWS whose texts have about ``size`` bytes together."""
     start, rows = 0, len(offsets) - 1
     while start < rows:
         stop = int(np.searchsorted(offsets, offsets[start] + size, side="right")) - 1
-        stop = min(max(stop, start + 1), rows)
+        stop = min(max(stop, start + 1), rows, start + PART_ROWS)
         yield start, stop
         start = stop
 
