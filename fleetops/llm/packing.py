@@ -36,6 +36,9 @@ KNOWN_WORDS, TEXTS_AT_ONCE = 500_000, 256
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The marker that is one token wherever a text has it, and its id.
+MARKER, MARKER_ID = "<|endoftext|>", 50256
+
 
 @lru_cache(maxsize=1)
 def _encoder(path: str):
@@ -43,8 +46,9 @@ def _encoder(path: str):
 
     The vocabulary never joins what stands before a blank with what follows, so
     a text is encoded blank by blank and known words are looked up.  Texts with
-    two white-space characters in a row, which it may join, go in whole.  The
-    function is kept, with the words it knows, for the next tasks of a process.
+    two white-space characters in a row, which it may join, go in whole.  What
+    stands between markers is encoded as a text of its own.  The function is
+    kept, with the words it knows, for the next tasks of a process.
     """
     import tiktoken
 
@@ -57,15 +61,18 @@ def _encoder(path: str):
         ids = whole(text)
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def encode(text: str) -> bytes:
+    def encode_part(text: str) -> bytes:
         if double.search(text):
-            return pack_ids(text) + b"\0\0\0\0"
+            return pack_ids(text)
         if len(known) > KNOWN_WORDS:
             known.clear()
         first, *rest = text.split(" ")
         for word in set(rest).difference(known):
             known[word] = pack_ids(" " + word)
-        return pack_ids(first) + b"".join(map(known.__getitem__, rest)) + b"\0\0\0\0"
+        return pack_ids(first) + b"".join(map(known.__getitem__, rest))
+
+    def encode(text: str) -> bytes:
+        return struct.pack("<I", MARKER_ID).join(map(encode_part, text.split(MARKER))) + b"\0\0\0\0"
     return encode
 
 
