@@ -28,9 +28,11 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 
 #: Encodings from the narrowest: pattern and alphabet.
 ENCODINGS = [("^[0-9]+$", "0123456789"), ("^[0-9a-f]+$", "0123456789abcdef"), ("^[0-9A-F]+$", "0123456789ABCDEF"),
+             ("^[A-Z]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"), ("^[a-z]+$", "abcdefghijklmnopqrstuvwxyz"),
              ("^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
              ("^[A-Z0-9]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
              ("^[a-z0-9]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
+             ("^[A-Za-z]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
              ("", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz+/-")]
 
 #: Share of strings taken for words that may yet be random.
@@ -128,7 +130,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
 
     ``secrets`` are structs of ``start``, ``form``, ``end`` (code points, end
     exclusive) and ``kind``: ``assign``, ``access``, ``hex`` for the known forms
-    and ``random`` for other strings with digits and letters that pass as random.
+    and ``random`` for other long strings that pass as random.
     They are in order of start and form; known forms of different kinds may
     overlap, random strings never overlap them.  Null and empty texts have
     none; other columns are ignored.
@@ -141,8 +143,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
              for kind, pattern, group, least in FORMS]
     other = F.when(text.rlike(CANDIDATE), _spans(text, CANDIDATE, "random", 0, 20)).otherwise(none)
     found = documents.select("doc_id", F.concat(*forms).alias("known"), other.alias("other"))
-    mixed = lambda x: x.rlike("[0-9].*[0-9].*[0-9]") & x.rlike("[A-Za-z]")
-    free = F.filter("other", lambda x: mixed(x["string"]) & ~F.exists(
+    free = F.filter("other", lambda x: ~F.exists(
         "known", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
     judged = F.transform(free, lambda x: x.withField("p", p_random(x["string"])))
     chosen = _let(judged, lambda strings: F.when(F.size(strings) > 0, _random_ones(strings)).otherwise(strings))
