@@ -78,19 +78,48 @@ LICENCES: list[tuple[str, str]] = [
     ("BSD-3-Clause", f"{_BSD_GRANT}\n\n{_BSD_NAMES}\n\n{_BSD_WARRANTY}"),
     ("BSD-3-Clause", f"BSD 3-Clause License\n\n{_BSD_GRANT}\n\n{_BSD_NAMES}\n\n{_BSD_WARRANTY}"),
     ("Apache-2.0", _APACHE_HEADER),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("MIT", "This project is licensed under the MIT License."),
-    ("MIT", "SPDX-License-Identifier: MIT"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "Licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-only", "SPDX-License-Identifier: GPL-3.0-only"),
-    ("GPL-3.0-or-later", "SPDX-License-Identifier: GPL-3.0-or-later"),
-    ("GPL-2.0-only", "SPDX-License-Identifier: GPL-2.0-only"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
 ]
+
+#: What notices call a licence, after "licensed under" or the like.
+NAMES: dict[str, list[str]] = {
+    "MIT": ["MIT License", "MIT", "Expat License"],
+    "ISC": ["ISC License", "ISC"],
+    "Apache-2.0": ["Apache License 2.0", "Apache 2.0 License", "Apache 2.0", "Apache Software License 2.0",
+                   "Apache 2 License", "Apache License 2"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "BSD 2-Clause", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "BSD 3-Clause", "3-Clause BSD License", "New BSD License",
+                     "Modified BSD License"],
+    "MPL-1.1": ["Mozilla Public License 1.1", "MPL 1.1"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "MPL 2.0", "MPL 2.0 License"],
+    "CC0-1.0": ["CC0 1.0", "CC0", "CC0 1.0 Universal", "Creative Commons Zero 1.0"],
+    "Unlicense": ["Unlicense"],
+}
+for _id, _name, _versions in [("GPL", "General Public License", "1.0 2.0 3.0"), ("AGPL", "Affero General Public License", "3.0"),
+                              ("LGPL", "Lesser General Public License", "2.1 3.0"),
+                              ("LGPL", "Library General Public License", "2.0"),
+                              ("GFDL", "Free Documentation License", "1.1 1.2 1.3")]:
+    for _version in _versions.split():
+        _short = _version.removesuffix(".0")
+        NAMES.setdefault(f"{_id}-{_version}", []).extend(
+            f"{name} {v}" for name in (f"GNU {_name}", _name, f"GNU {_id}", _id) for v in {_version, _short})
+for _id, _name in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                   ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                   ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]:
+    for _version, _form in [("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")]:
+        NAMES[f"CC-{_id}-{_version}"] = [f"{name} {_version}{form}{end}" for name in (
+            f"CC {_id}", f"Creative Commons {_id}", f"Creative Commons {_name}", _name)
+            for form in ("", f" {_form}") for end in ("", " License")]
+
+LICENCES += [(identifier, f"Licensed under {name}") for identifier, names in NAMES.items() for name in names]
+LICENCES += [(f"{name}{end}", f"SPDX-License-Identifier: {name}{end}") for name in NAMES
+             for end in (("", "-only", "-or-later") if name[:3] in ("GPL", "AGP", "LGP", "GFD") else ("",))]
+
+#: The notice that the GNU licences ask for at the head of each file.
+LICENCES += [(f"{_id}-{_version}-or-later", f"""This {_work} is free software; you can redistribute it and/or modify it
+under the terms of the GNU {_name} as published by the Free Software Foundation; either version {_form} of the
+License, or (at your option) any later version.""")
+             for _id, _name, _versions in [("GPL", "General Public License", ["2.0", "3.0"]),
+                                           ("LGPL", "Lesser General Public License", ["2.1", "3.0"]),
+                                           ("AGPL", "Affero General Public License", ["3.0"])]
+             for _version in _versions for _form in {_version, _version.removesuffix(".0")}
+             for _work in ("program", "library", "software", "file")]
