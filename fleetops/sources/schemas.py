@@ -9,7 +9,7 @@ prune everything a job does not select.
 
 from __future__ import annotations
 
-from pyspark.sql.types import (BinaryType, BooleanType, DateType, DoubleType, IntegerType,
+from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DateType, DoubleType, IntegerType,
                                LongType, StringType, StructField, StructType, TimestampNTZType)
 
 _TYPES = {
@@ -107,11 +107,22 @@ SIZING_REQUESTS = schema(
     "request_id bigint, server string, mode string, db_name string, tier string, service string, "
     "description string, creator string, requested_at timestamp_ntz")
 
+#: What a server reports about its databases, as lists.
+SERVER_DETAILS = StructType([
+    StructField("server", StringType()),
+    StructField("filegroups", ArrayType(schema(
+        "database string, name string, is_default boolean, is_system boolean, "
+        "is_autogrow_all_files boolean, observed_at timestamp_ntz"))),
+    StructField("assemblies", ArrayType(schema(
+        "db_name string, name string, permission_set_desc string, is_user_defined boolean"))),
+])
+
 TABLES: dict[str, StructType] = {
     "index_maintenance": INDEX_MAINTENANCE,
     "sizing_requests": SIZING_REQUESTS,
     "checkdb_lines": CHECKDB_LINES,
     "fleet_servers": FLEET_SERVERS,
+    "server_details": SERVER_DETAILS,
     "config_observations": CONFIG_OBSERVATIONS,
     "database_observations": DATABASE_OBSERVATIONS,
     "file_observations": FILE_OBSERVATIONS,

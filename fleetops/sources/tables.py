@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetops.sources.schemas import TABLES
 
@@ -25,6 +26,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
+def server_entries(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The entries of one list in ``server_details``, such as ``assemblies``,
+    as rows with their ``server``."""
+    return read_table(spark, root, "server_details").select("server", F.inline(name))
+
+
 def read_stream(spark: SparkSession, path: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a landing folder of Parquet files of one fleet table as a stream."""
