@@ -24,6 +24,7 @@ PART_ROWS = 1 << 14
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_MULTIPLIER), -1, 1 << 64))
 _LETTERS = np.random.default_rng(20231).integers(1, 1 << 63, 256, dtype=np.uint64)
+_CASED_LETTERS = _LETTERS.copy()
 for _c in range(ord("A"), ord("Z") + 1):  # words are compared in lower case
     _LETTERS[_c] = _LETTERS[_c + 32]
 
@@ -37,6 +38,8 @@ def _bytes_outside(*ranges: tuple[int, int]) -> np.ndarray:
 
 #: Words are runs without white space.
 SPACED = _bytes_outside((0x20, 0x20), (0x09, 0x0D))
+#: Pieces between line feeds.
+LINES = _bytes_outside((0x0A, 0x0A))
 #: Words are runs of digits, letters and anything beyond ASCII.
 ALPHANUMERIC = _bytes_outside((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 
@@ -115,8 +118,11 @@ def parts(offsets: np.ndarray, size: int = PART_BYTES) -> Iterator[tuple[int, in
         start = stop
 
 
-def words(raw: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray = SPACED) -> Words:
-    """Find and hash the words of the texts ``raw[offsets[i]:offsets[i + 1]]``."""
+def words(raw: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray = SPACED, cased: bool = False) -> Words:
+    """Find and hash the words of the texts ``raw[offsets[i]:offsets[i + 1]]``.
+
+    ``cased`` tells words apart that differ in upper and lower case only.
+    """
     raw, text_start = raw[offsets[0]:offsets[-1]], offsets - offsets[0]
     n = len(raw)
     inside = np.zeros(n + 2, dtype=bool)
@@ -131,6 +137,6 @@ def words(raw: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray = SPACED) -
         start, end = np.sort(np.concatenate([start, cut])), np.sort(np.concatenate([end, cut]))
     up, down = _powers(_power_size(n))
     total = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_LETTERS[raw] * up[:n], dtype=np.uint64, out=total[1:])
+    np.cumsum((_CASED_LETTERS if cased else _LETTERS)[raw] * up[:n], dtype=np.uint64, out=total[1:])
     hashes = mix((total[end] - total[start]) * down[start])
     return Words(hashes, np.searchsorted(start, text_start), start, end, text_start, total)
