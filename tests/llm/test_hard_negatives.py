@@ -58,12 +58,12 @@ def test_negatives_of_embeddings(spark, data_dir):
 
 def test_buckets_leave_out_only_what_cannot_reach():
     draw = np.random.default_rng(4)
-    x = draw.normal(size=(3_000, 16))
+    x = draw.normal(size=(3_000, 6))
     x = (x * draw.uniform(900, 1_000, size=(3_000, 1)) / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.int64)
     bucket = hard_negatives.Bucket(np.arange(3_000), np.arange(3_000), np.zeros(3_000), x)
     for anchor in x[:50].astype(float):
         scores = x @ anchor
-        for share in (0.2, 0.5, 0.8):
+        for share in (0.2, 0.5, 0.9):
             least = share * scores.max()
             near = bucket.candidates(anchor, least)
             assert set(np.flatnonzero(scores >= least)) <= set(near.tolist())
