@@ -184,8 +184,10 @@ def fit_lines(labelled: DataFrame) -> LineModel:
                         pa.array((read.first * _SIGNS).astype(np.int32)), pa.array(read.signs.ravel()))],
                     names=["label", "signs"])
     rows = labelled.mapInArrow(run, "label int, signs array<double>").toPandas()
-    pieces = [(label, part) for label, x in zip(rows["label"], rows["signs"])
-              for part in np.split(x.reshape(-1, _SIGNS), range(SEQUENCE, len(x) // _SIGNS, SEQUENCE)) if len(part)]
+    pieces = []
+    for label, signs in zip(rows["label"], rows["signs"]):
+        lines = np.asarray(signs, float).reshape(-1, _SIGNS)
+        pieces += [(label, lines[i:i + SEQUENCE]) for i in range(0, len(lines), SEQUENCE)]
     good = np.array([label > 0 for label, _ in pieces], dtype=bool)
     model = LineModel(np.zeros((_SIGNS, RANGES)), np.zeros(_SIGNS * (RANGES + 1)), np.zeros((2, 2)))
     if good.all() or not good.any():
