@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fleetops.session import scratch_path
 
@@ -52,3 +57,40 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: i
              .where("label = other").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     return documents.select("doc_id", "text").join(
         F.broadcast(known.select("doc_id", "label")), "doc_id").select("text", "label")
+
+
+def numbered(rows: DataFrame, key: str, *order: str) -> DataFrame:
+    """``rows`` with ``position``: 1, 2 ... within ``key`` in this order, nulls first.
+
+    The rows are dealt out by range, so one key may hold any share of them.
+    Rows without a key must be left out before.  The result is stored.
+    """
+    by = [key, *order, "__row"]
+    dealt = (rows.withColumn("__row", F.monotonically_increasing_id())  # keeps many equal rows from one range
+             .repartitionByRange(*by).sortWithinPartitions(*by).drop("__row")
+             .withColumn("__part", F.spark_partition_id()))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, seen = None, 0
+        for batch in batches:
+            keys = batch.column(key)
+            new = np.ones(len(keys), bool)
+            new[1:] = np.asarray(pc.not_equal(keys[1:], keys[:-1])) if len(keys) > 1 else []
+            at = np.arange(len(keys)) + 1
+            start = np.maximum.accumulate(np.where(new, at, 0))
+            position = at - start + 1
+            if len(keys) and keys[0].as_py() == last:
+                position[start == 1] += seen
+            if len(keys):
+                last, seen = keys[-1].as_py(), int(position[-1])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(position, pa.int64())],
+                                             names=[*batch.schema.names, "position"])
+    schema = StructType(dealt.schema.fields + [StructField("position", LongType())])
+    stored = saved(dealt.mapInArrow(count, schema), "numbered")
+    earlier = Window.partitionBy(key).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    # Keys that go on from one range to the next: fewer than there are ranges.
+    before = (stored.groupBy(key, "__part").agg(F.max("position").alias("n"))
+              .withColumn("__before", F.sum("n").over(earlier)).where("__before > 0").drop("n"))
+    return (stored.join(F.broadcast(before), [key, "__part"], "left")
+            .withColumn("position", F.col("position") + F.coalesce("__before", F.lit(0)))
+            .select(*rows.columns, "position"))
