@@ -15,6 +15,7 @@ FLEET_TABLES = [
     "fleet_servers", "config_observations", "database_observations", "file_observations",
     "backup_history", "backup_run_marks", "folder_listing", "errorlog_lines", "index_stats",
     "principals", "agent_schedules", "admin_config", "index_maintenance", "checkdb_lines",
+    "sizing_requests", "server_details", "events",
 ]
 
 NOW = dt.datetime(2026, 12, 1)
