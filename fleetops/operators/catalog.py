@@ -77,52 +77,3 @@ def backup_path(settings: DataFrame) -> DataFrame:
     ``\\Backup\\Backup`` collapsed and trailing backslashes removed."""
     p = F.replace(F.col("backuplw"), F.lit("\\Backup\\Backup"), F.lit("\\Backup"))
     return settings.select("server", F.regexp_replace(p, r"\\+$", "").alias("backup_path"))
-
-
-def secondary_databases(group_databases: DataFrame, replica_states: DataFrame) -> DataFrame:
-    """Databases this server holds as a joined secondary replica.
-
-    ``replica_states``: ``server, group_id, replica_id, is_local, role``;
-    ``group_databases``: ``server, replica_id, database_name,
-    is_database_joined``.  Keeps local replicas whose role is secondary (2)
-    and whose database has joined; distinct ``(server, name)``.
-    """
-    local = replica_states.where(F.coalesce(F.col("is_local"), F.lit(False))
-                                 & (F.coalesce(F.col("role"), F.lit(3)) == 2))
-    joined = group_databases.where(F.coalesce(F.col("is_database_joined"), F.lit(False)))
-    return (joined.join(local.select("server", "replica_id"), ["server", "replica_id"])
-            .select("server", F.col("database_name").alias("name")).distinct())
-
-
-def readable_databases(current: DataFrame, secondaries: DataFrame | None = None,
-                       servers: DataFrame | None = None) -> DataFrame:
-    """Online databases that are not non-readable secondaries here.
-
-    Before release 2012 (major version below 11) there are no replicas and
-    every online database is readable.
-    """
-    online = current.where(F.upper("state_desc") == "ONLINE").select("server", "name").distinct()
-    if secondaries is None:
-        return online
-    sec = secondaries.select("server", F.lower("name").alias("_n"))
-    if servers is not None:
-        from fleetops.functions.columns import major_version
-        modern = servers.where(F.coalesce(major_version("product_version") >= 11, F.lit(True))) \
-            .select("server")
-        sec = sec.join(modern, "server", "left_semi")
-    return online.join(sec, (online["server"] == sec["server"]) & (F.lower(online["name"]) == sec["_n"]),
-                       "left_anti")
-
-
-def primary_databases(databases: DataFrame, group_primaries: DataFrame,
-                      group_databases: DataFrame) -> DataFrame:
-    """Databases whose availability group has this server as its primary.
-
-    ``group_primaries``: ``server, group_id, primary_replica``;
-    ``group_databases``: ``server, group_id, database_name``.
-    """
-    mine = group_primaries.where(F.upper("primary_replica") == F.upper("server")).select("server", "group_id")
-    dbs = group_databases.join(mine, ["server", "group_id"], "left_semi") \
-        .select("server", F.lower("database_name").alias("_n")).distinct()
-    return databases.join(dbs, (databases["server"] == dbs["server"])
-                          & (F.lower(databases["name"]) == dbs["_n"]), "left_semi")

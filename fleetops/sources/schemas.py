@@ -110,6 +110,9 @@ SIZING_REQUESTS = schema(
 #: What a server reports about its databases, as lists.
 SERVER_DETAILS = StructType([
     StructField("server", StringType()),
+    StructField("login_burst_threshold", IntegerType()),
+    StructField("replicas", ArrayType(schema(
+        "group_id string, database_name string, role int, is_local boolean, is_database_joined boolean"))),
     StructField("filegroups", ArrayType(schema(
         "database string, name string, is_default boolean, is_system boolean, "
         "is_autogrow_all_files boolean, observed_at timestamp_ntz"))),

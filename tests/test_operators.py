@@ -202,22 +202,6 @@ def test_init_history_writes_once(spark, tmp_path):
     assert spark.read.parquet(path).count() == 1
 
 
-def test_replica_rules(spark):
-    from fleetops.operators import catalog
-    states = spark.createDataFrame([("s", 1, 10, True, 2), ("s", 1, 11, True, None), ("s", 1, 12, True, 2)],
-                                   "server string, group_id int, replica_id int, is_local boolean, role int")
-    dbs = spark.createDataFrame([("s", 10, "a", True), ("s", 11, "b", True), ("s", 12, "c", False)],
-                                "server string, replica_id int, database_name string, is_database_joined boolean")
-    sec = catalog.secondary_databases(dbs, states)
-    assert [r.name for r in sec.collect()] == ["a"]
-    current = spark.createDataFrame([("s", "A", "ONLINE"), ("s", "b", "online"), ("s", "c", "OFFLINE")],
-                                    "server string, name string, state_desc string")
-    assert sorted(r.name for r in catalog.readable_databases(current, sec).collect()) == ["b"]
-    prim = spark.createDataFrame([("s", 1, "S"), ("s", 2, "t")], "server string, group_id int, primary_replica string")
-    gdb = spark.createDataFrame([("s", 1, "a"), ("s", 2, "b")], "server string, group_id int, database_name string")
-    assert [r.name for r in catalog.primary_databases(current, prim, gdb).collect()] == ["A"]
-
-
 def test_rebuild_databases_primary_bypasses_exclusion(spark):
     from fleetops.operators import catalog, indexes
     cur = spark.createDataFrame([("s", 1, "ro", "ONLINE", True, 130), ("s", 2, "ex", "ONLINE", False, 130),
