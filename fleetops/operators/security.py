@@ -137,7 +137,9 @@ def orphaned_users(principals: DataFrame, servers: DataFrame, readable: DataFram
 
 
 def unsafe_assemblies(assemblies: DataFrame) -> DataFrame:
-    """User-defined assemblies whose permission set is not SAFE_ACCESS."""
-    return (assemblies.where(F.col("is_user_defined")
-                             & ~F.coalesce(F.upper("permission_set_desc") == "SAFE_ACCESS", F.lit(False)))
+    """User-defined assemblies with a permission set other than SAFE_ACCESS.
+
+    An assembly whose permission set is unknown is not reported.
+    """
+    return (assemblies.where(F.col("is_user_defined") & (F.upper("permission_set_desc") != "SAFE_ACCESS"))
             .select("server", "db_name", "name", "permission_set_desc").distinct())

@@ -139,8 +139,8 @@ def errorlog_rotation(spark: SparkSession, root: str) -> DataFrame:
         (F.col("multi_day_files") > 0).alias("rotation_missed"))
 
 
-#: Start of the engine's log message for a finished database integrity check.
-CHECKDB_PREFIX = "CHECKDB for database '"
+#: The same for checks that found errors too.  A name may hold quotes itself.
+CHECKED_NAME = r"(?s)^CHECKDB for database '(.*)' (?:finished|found) "
 
 
 def integrity_checks(spark: SparkSession, root: str) -> DataFrame:
@@ -152,13 +152,13 @@ def integrity_checks(spark: SparkSession, root: str) -> DataFrame:
     duration and the checks that found errors.  On equal times the longer
     duration and a failed result win, so the answer never depends on order.
     """
-    ev = (parsed_log(spark, root).where(F.col("log_text").startswith(CHECKDB_PREFIX))
+    ev = (parsed_log(spark, root).where(F.col("log_text").rlike(CHECKED_NAME))
           .select("server", "log_date", "process_info", "log_text").distinct())
     text = F.col("log_text")
     minutes = (F.regexp_extract(text, r"Elapsed: (\d+) hours", 1).try_cast("int") * 60
                + F.regexp_extract(text, r"hours (\d+) minutes", 1).try_cast("int"))
     checks = ev.select(
-        "server", F.regexp_extract(text, r"CHECKDB for database '([^']*)'", 1).alias("database_name"),
+        "server", F.regexp_extract(text, CHECKED_NAME, 1).alias("database_name"),
         "log_date", minutes.alias("minutes"),
         (~text.contains("finished without errors")).cast("int").alias("_failed"))
     agg = checks.groupBy("server", "database_name").agg(
@@ -424,10 +424,10 @@ GROUP BY ALL HAVING count(*) >= 5
 INTEGRITY_CHECKS_SQL = f"""
 WITH e AS (
   SELECT DISTINCT server, log_date, process_info, log_text FROM ({PARSE_ERRORLOG_SQL})
-  WHERE starts_with(log_text, 'CHECKDB for database ''')
+  WHERE regexp_matches(log_text, '(?s)^CHECKDB for database ''.*'' (finished|found) ')
 ),
 c AS (
-  SELECT server, regexp_extract(log_text, 'CHECKDB for database ''([^'']*)''', 1) AS database_name,
+  SELECT server, regexp_extract(log_text, '(?s)^CHECKDB for database ''(.*)'' (finished|found) ', 1) AS database_name,
     log_date,
     TRY_CAST(regexp_extract(log_text, 'Elapsed: ([0-9]+) hours', 1) AS INTEGER) * 60
       + TRY_CAST(regexp_extract(log_text, 'hours ([0-9]+) minutes', 1) AS INTEGER) AS minutes,

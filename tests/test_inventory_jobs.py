@@ -34,7 +34,7 @@ def test_unsafe_assemblies_of_readable_databases(spark, sf001):
     inv = spark.createDataFrame(rows, "server string, db_name string, name string, "
                                       "permission_set_desc string, is_user_defined boolean")
     got = sorted((r.name, r.permission_set_desc) for r in security.unsafe_assemblies(spark, sf001, inv).collect())
-    assert got == [("a1", "UNSAFE_ACCESS"), ("a3", None)]
+    assert got == [("a1", "UNSAFE_ACCESS")]
 
 
 def test_cube_backup_assignments(spark, sf001):

@@ -119,13 +119,13 @@ def test_integrity_checks_last_result_and_errors(spark, tmp_path):
     clean = "2026-11-29 01:00:00.00 spid60       CHECKDB for database 'a' finished without errors. Elapsed: 0 hours 50 minutes"
     failed = ("2026-11-30 01:10:00.00 spid61       CHECKDB for database 'a' found 2 allocation errors and "
               "1 consistency errors. Elapsed: 1 hours 5 minutes")
-    other = "2026-11-30 02:00:00.00 spid62       CHECKDB for database 'b' finished without errors. Elapsed: 0 hours 7 minutes"
+    other = "2026-11-30 02:00:00.00 spid62       CHECKDB for database 'o'b' finished without errors. Elapsed: 0 hours 7 minutes"
     rows = [("s", "ERRORLOG", n, text, dt.datetime(2026, 11, 30, 23))
             for n, text in enumerate([clean, clean, failed, other], 1)]
     root = tmp_path / "fleet"
     spark.createDataFrame(rows, TABLES["errorlog_lines"]).write.parquet(str(root / "errorlog_lines.parquet"))
     got = {r.database_name: r for r in security.integrity_checks(spark, str(root)).collect()}
-    a, b = got["a"], got["b"]
+    a, b = got["a"], got["o'b"]
     assert (a.checks, a.last_check, a.last_minutes, a.last_clean, a.max_minutes, a.checks_with_errors) == (
         2, dt.datetime(2026, 11, 30, 1, 10), 65, False, 65, 1)
     assert (b.checks, b.last_minutes, b.last_clean, b.checks_with_errors) == (1, 7, True, 0)
