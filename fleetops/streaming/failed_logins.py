@@ -18,15 +18,15 @@ DEFAULT_LATENESS = "7 days"
 def failed_login_events(lines: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Distinct failed-login events from a stream of raw log lines.
 
-    The watermark is placed on the parsed log time before filtering, so every
-    well-formed line moves event time forward.  Duplicates are dropped per
+    Every well-formed line moves event time forward.  Duplicates are dropped per
     ``(server, log_date, process_info, log_text)``; their state is evicted
     once the watermark passes the event.
     """
     parsed = errorlog.parse_errorlog(lines).withColumn(EVENT_TIME, ntz_to_instant("log_date"))
-    watermarked = parsed.withWatermark(EVENT_TIME, lateness)
-    return (watermarked.where(sec.is_failed_login())
-            .dropDuplicates([*sec.EVENT_KEY, EVENT_TIME]))
+    # A condition on the event time is not moved before the watermark, where it
+    # would hide the other lines' times.
+    failed = F.when(F.col(EVENT_TIME).isNotNull(), sec.is_failed_login())
+    return parsed.withWatermark(EVENT_TIME, lateness).where(failed).dropDuplicates([*sec.EVENT_KEY, EVENT_TIME])
 
 
 def harvest_stream(lines: DataFrame, target: str, checkpoint: str,
@@ -46,32 +46,35 @@ def harvest_stream(lines: DataFrame, target: str, checkpoint: str,
     return writer.start()
 
 
-def bursts(lines: DataFrame, threshold: int = 5, window: str = "10 minutes",
-           lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def bursts(lines: DataFrame, threshold: int = 5, thresholds: DataFrame | None = None,
+           window: str = "10 minutes", lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Tumbling windows (aligned to midnight) in which a server logs at least
     ``threshold`` distinct failed logins; each window is emitted once, when
     the watermark passes its end.
 
-    Every parsed line reaches the aggregate: a filter on the message would be
-    pushed below the watermark, and then only failed logins would move event
-    time forward.  Each window keeps the set of its distinct failed-login
-    events, so repeated lines count once.
+    ``thresholds`` (``server``, ``login_burst_threshold``) gives servers limits of
+    their own; those below one do not count.  Events lose their copies first
+    and are then counted, so a window's state is a number however many events
+    it has.
     """
-    parsed = (errorlog.parse_errorlog(lines).withColumn(EVENT_TIME, ntz_to_instant("log_date"))
-              .withWatermark(EVENT_TIME, lateness))
-    event = F.when(sec.is_failed_login(), F.struct("log_date", "process_info", "log_text"))
-    counts = parsed.groupBy("server", F.window(EVENT_TIME, window).alias("w")).agg(
-        F.size(F.collect_set(event)).alias("failures"))
-    return counts.where(F.col("failures") >= threshold).select(
+    counts = (failed_login_events(lines, lateness).groupBy("server", F.window(EVENT_TIME, window).alias("w"))
+              .agg(F.count("*").alias("failures")))
+    if thresholds is not None:
+        own = thresholds.where(F.col("login_burst_threshold") >= 1).select("server", "login_burst_threshold")
+        counts = counts.join(own, "server", "left").withColumn(
+            "threshold", F.coalesce("login_burst_threshold", F.lit(threshold)))
+    else:
+        counts = counts.withColumn("threshold", F.lit(threshold))
+    return counts.where(F.col("failures") >= F.col("threshold")).select(
         "server", instant_to_ntz(F.col("w.start")).alias("window_start"),
-        instant_to_ntz(F.col("w.end")).alias("window_end"), F.col("failures").cast("bigint"))
+        instant_to_ntz(F.col("w.end")).alias("window_end"), "failures", "threshold")
 
 
 def bursts_stream(lines: DataFrame, target: str, checkpoint: str, threshold: int = 5,
-                  available_now: bool = True) -> StreamingQuery:
+                  thresholds: DataFrame | None = None, available_now: bool = True) -> StreamingQuery:
     """Append finished burst windows to a Parquet table (exactly once through
     the file sink's own log)."""
-    writer = (bursts(lines, threshold).writeStream.outputMode("append").format("parquet")
+    writer = (bursts(lines, threshold, thresholds).writeStream.outputMode("append").format("parquet")
               .option("path", target).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -6,9 +6,9 @@ import time
 
 from fleetops.operators import history
 from fleetops.sources import sinks
-from fleetops.sources.schemas import CONFIG_OBSERVATIONS
+from fleetops.sources.schemas import CONFIG_OBSERVATIONS, TABLES
 from fleetops.sources.tables import read_stream
-from fleetops.streaming import state
+from fleetops.streaming import failed_logins, state
 from fleetops.streaming.common import run
 
 T = dt.datetime
@@ -68,3 +68,26 @@ def test_publish_latest_with_restart(spark, tmp_path):
     got = sorted(((r.server, r.name, r.value, r.observed_at.day)
                   for r in sinks.read_published(spark, out).collect()), key=_key)
     assert got == [("s", "a", "1", 6), ("s", "b", None, 3), ("t", "a", "1", 6)]
+
+
+def _line(server, at, text, late_by=0):
+    line = f"{at:%Y-%m-%d %H:%M:%S}.00 Logon        {text}"
+    return (server, "ERRORLOG", 1, line, at + dt.timedelta(days=late_by))
+
+
+def test_bursts_by_each_servers_own_limit_with_restart(spark, tmp_path):
+    # Made-up log lines.
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    fail = lambda server, minute, n, late=0: [_line(server, T(2026, 9, 1, 8, minute, i), f"Login failed for user '{i}'.", late) for i in range(n)]
+    other = lambda day: [_line("x", T(2026, 9, day), "Server is ready.")]
+    batches = [fail("two", 1, 1) * 3 + fail("none", 1, 4) + fail("zero", 1, 5), fail("two", 9, 2, 3) + fail("none", 1, 5, 3) + fail("two", 10, 1),
+               other(7), other(20), fail("two", 30, 9, 20) + other(21), other(22)]
+    limits = spark.createDataFrame([("two", 3), ("zero", 0), ("null", None)], "server string, login_burst_threshold int")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, TABLES["errorlog_lines"]).coalesce(1).write.parquet(f"{landing}/part{i}")
+        if i in (1, 3, 5):
+            lines = read_stream(spark, f"{landing}/*", "errorlog_lines", max_files_per_trigger=1)
+            run(failed_logins.bursts_stream(lines, out, ckpt, thresholds=limits))
+    # Copies count once, late lines within a week count, later ones do not, and each window comes once.
+    assert sorted((r.server, r.window_start.minute, r.window_end.minute, r.failures, r.threshold) for r in spark.read.parquet(out).collect()) == [
+        ("none", 0, 10, 5, 5), ("two", 0, 10, 3, 3), ("zero", 0, 10, 5, 5)]
