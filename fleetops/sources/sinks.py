@@ -76,22 +76,20 @@ def new_version(now: dt.datetime | None = None) -> str:
     return f"{stamp}.{time.time_ns():020d}"
 
 
-def latest_version(spark: SparkSession, path: str) -> str | None:
-    """Greatest committed ``version=`` folder of a versioned table."""
+def committed_versions(spark: SparkSession, path: str) -> list[str]:
+    """Labels of the finished ``version=`` folders of a versioned table."""
     if not path_exists(spark, path):
-        return None
+        return []
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    best = None
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            committed = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-            label = name[len("version="):]
-            if committed and (best is None or label > best):
-                best = label
-    return best
+    folders = [s.getPath() for s in fs.listStatus(hpath) if s.isDirectory() and s.getPath().getName().startswith("version=")]
+    return [f.getName().removeprefix("version=") for f in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS"))]
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """Greatest finished version of a versioned table."""
+    return max(committed_versions(spark, path), default=None)
 
 
 def read_published(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

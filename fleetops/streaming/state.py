@@ -9,15 +9,14 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetops.functions.columns import ntz_to_instant
 from fleetops.operators.history import latest_per_key
-from fleetops.sources import sinks
-from fleetops.streaming.common import EVENT_TIME, batch_version, previous_version
+from fleetops.streaming.common import EVENT_TIME, MERGE_EVERY, batch_writer, read_merged
 
 CHANGE_SCHEMA = ("server string, name string, value string, value_in_use string, "
                  "changedate timestamp_ntz")
@@ -92,46 +91,25 @@ def config_changes_stream(observations: DataFrame, target: str, checkpoint: str,
     return writer.start()
 
 
-def _upsert_servers(batch: DataFrame, batch_id: int, target: str, keys: list[str],
-                    merge) -> None:
-    """Write version ``batch_id`` of a current-state table: the previous rows
-    of servers this batch does not touch, plus ``merge(previous rows of the
-    touched servers, batch)`` for the others."""
-    spark = batch.sparkSession
-    prev_label = previous_version(spark, target, batch_id)
-    touched = batch.select("server").distinct()
-    if prev_label is None:
-        new = merge(None, batch)
-    else:
-        prev = (spark.read.option("basePath", target).parquet(f"{target}/version={prev_label}")
-                .drop("version"))
-        kept = prev.join(touched, "server", "left_anti")
-        new = kept.unionByName(merge(prev.join(touched, "server", "left_semi"), batch))
-    sinks.write_version(new, target, batch_version(batch_id), ["server"], replace=True)
+LATEST_COLUMNS = ["server", "name", "value", "value_in_use", "observed_at"]
 
 
-LATEST_COLUMNS = ["server", "name", "value", "value_in_use", "observed_at"]
+def _latest_settings(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, ["server", "name"], "observed_at").distinct()
+
+
+def current_settings(spark: SparkSession, target: str) -> DataFrame:
+    """The settings table kept by :func:`publish_latest_stream`."""
+    return read_merged(spark, target, _latest_settings).select(*LATEST_COLUMNS)
 
 
 def publish_latest_stream(observations: DataFrame, target: str, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True, merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Keep the current settings table: per key, the distinct payloads at its
-    greatest observation time.  Merging is a max-and-union, so replaying a
-    batch on top of its own output gives the same table."""
+    greatest observation time.  Read it with :func:`current_settings`."""
     obs = observations.select(*LATEST_COLUMNS).where(F.col("observed_at").isNotNull())
-
-    def merge(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
-        both = batch if prev is None else prev.select(*LATEST_COLUMNS).unionByName(batch)
-        return latest_per_key(both, ["server", "name"], "observed_at").distinct()
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            _upsert_servers(batch, batch_id, target, ["server", "name"], merge)
-        finally:
-            batch.unpersist()
-
-    writer = obs.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = obs.writeStream.foreachBatch(batch_writer(target, _latest_settings, merge_every)) \
+        .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -139,17 +117,26 @@ def publish_latest_stream(observations: DataFrame, target: str, checkpoint: str,
 LAST_BACKUP_COLUMNS = ["server", "database_name", "last_backup", "sets"]
 
 
-def last_backup_stream(backups: DataFrame, target: str, checkpoint: str,
-                       available_now: bool = True, copies_within: str | None = None) -> StreamingQuery:
+def _last_backups(rows: DataFrame) -> DataFrame:
+    # Both values only ever grow, so the greatest ones are the newest.
+    return rows.groupBy("server", "database_name").agg(F.max("last_backup").alias("last_backup"), F.max("sets").alias("sets"))
+
+
+def current_backups(spark: SparkSession, target: str) -> DataFrame:
+    """The backup table kept by :func:`last_backup_stream`."""
+    return read_merged(spark, target, _last_backups).select(*LAST_BACKUP_COLUMNS)
+
+
+def last_backup_stream(backups: DataFrame, target: str, checkpoint: str, available_now: bool = True,
+                       copies_within: str | None = None, merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Keep each database's newest non-log backup and its number of distinct
-    non-log sets.
+    non-log sets.  Read the table with :func:`current_backups`.
 
     Copies of a set are dropped by ``backup_set_id``.  By default every id
     ever seen stays in the state store, which is exact whenever a copy
     arrives; with ``copies_within`` (e.g. ``"14 days"``) ids are forgotten
     once event time passes that delay, bounding the state when collectors
-    only resend recent sets.  The aggregate emits the full value of every key
-    it updated, and the batch replaces those keys' rows.
+    only resend recent sets.
     """
     if copies_within:
         deduped = (backups.withColumn(EVENT_TIME, ntz_to_instant("backup_start_date"))
@@ -160,22 +147,7 @@ def last_backup_stream(backups: DataFrame, target: str, checkpoint: str,
     sets = (deduped.where(F.col("type") != "L")
             .groupBy("server", F.lower("database_name").alias("database_name"))
             .agg(F.max("backup_start_date").alias("last_backup"), F.count("*").alias("sets")))
-
-    def merge(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
-        if prev is None:
-            return batch
-        return prev.join(batch.select("server", "database_name"), ["server", "database_name"],
-                         "left_anti").unionByName(batch.select(*LAST_BACKUP_COLUMNS))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            _upsert_servers(batch.select(*LAST_BACKUP_COLUMNS), batch_id, target,
-                            ["server", "database_name"], merge)
-        finally:
-            batch.unpersist()
-
-    writer = (sets.writeStream.outputMode("update").foreachBatch(write)
+    writer = (sets.writeStream.outputMode("update").foreachBatch(batch_writer(target, _last_backups, merge_every))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -2,14 +2,16 @@
 a restart must end with the batch result; late rows are handled as stated."""
 
 import datetime as dt
+import os
 import time
 
+import pytest
+
 from fleetops.operators import history
-from fleetops.sources import sinks
 from fleetops.sources.schemas import CONFIG_OBSERVATIONS, TABLES
 from fleetops.sources.tables import read_stream
 from fleetops.streaming import failed_logins, state
-from fleetops.streaming.common import run
+from fleetops.streaming.common import batch_writer, run
 
 T = dt.datetime
 
@@ -56,18 +58,27 @@ def test_config_changes_with_restart_equal_backfill(spark, tmp_path):
     assert sorted((tuple(r) for r in spark.read.parquet(out).collect()), key=_key) == want
 
 
-def test_publish_latest_with_restart(spark, tmp_path):
+@pytest.mark.parametrize("merge_every", [1, 2, 3, 100])
+def test_publish_latest_with_restart(spark, tmp_path, merge_every):
     landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     _land(spark, landing, FILES[0], 0)
     _land(spark, landing, FILES[1], 1)
-    run(state.publish_latest_stream(_stream(spark, landing), out, ckpt))
+    run(state.publish_latest_stream(_stream(spark, landing), out, ckpt, merge_every=merge_every))
     _land(spark, landing, FILES[2], 2)
-    # A row older than its key's newest observation arrives last.
-    _land(spark, landing, [_obs(2, "s", "b", "late")], 3)
-    run(state.publish_latest_stream(_stream(spark, landing), out, ckpt))
+    # A row older than its key's newest observation arrives last, and a copy of the newest.
+    _land(spark, landing, [_obs(2, "s", "b", "late"), _obs(6, "t", "a", "1")], 3)
+    run(state.publish_latest_stream(_stream(spark, landing), out, ckpt, merge_every=merge_every))
     got = sorted(((r.server, r.name, r.value, r.observed_at.day)
-                  for r in sinks.read_published(spark, out).collect()), key=_key)
+                  for r in state.current_settings(spark, out).collect()), key=_key)
     assert got == [("s", "a", "1", 6), ("s", "b", None, 3), ("t", "a", "1", 6)]
+    # Running the last batch again, as after a failure, changes nothing.
+    write = batch_writer(out, state._latest_settings, merge_every)
+    write(spark.createDataFrame([_obs(2, "s", "b", "late"), _obs(6, "t", "a", "1")], CONFIG_OBSERVATIONS), 3)
+    assert got == sorted(((r.server, r.name, r.value, r.observed_at.day)
+                          for r in state.current_settings(spark, out).collect()), key=_key)
+    # A batch writes no more than its own rows.
+    if merge_every == 100:
+        assert [spark.read.parquet(f"{out}/since/none/{b}").count() for b in sorted(os.listdir(f"{out}/since/none"))] == [2, 3, 2, 2]
 
 
 def _line(server, at, text, late_by=0):
