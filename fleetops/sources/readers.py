@@ -4,7 +4,7 @@ folder, raw error-log files in any encoding, and folder listings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,25 +43,32 @@ def gather(spark: SparkSession, root: str, schema: StructType, fmt: str = "parqu
 
 
 def read_errorlog_files(spark: SparkSession, path: str, server_from_path: str = r"server=([^/]+)",
-                        encoding: str = "UTF-16", collected_at=None) -> DataFrame:
+                        encoding: str = "UTF-16LE", collected_at=None) -> DataFrame:
     """Raw error-log files as ``errorlog_lines`` rows.
 
-    Each file is read whole as bytes and decoded with its encoding (server
-    error logs are usually UTF-16), then split into lines numbered from 1, so
-    every line keeps its exact position in its file.  The server is taken
-    from the file's path; the file name is the log's name (``ERRORLOG.n``).
-    A file is one row while it is split, which bounds a single log file to
-    the 2 GB row limit; logs rotate daily and stay far below it.
+    Files of any size are read in parts, cut at line ends, and decoded line by
+    line (server error logs are usually UTF-16, little end first).  Lines are
+    numbered from 1 in their file: a line's place in its part, after the lines
+    of the parts before.  The server is taken from the file's path; the file
+    name is the log's name (``ERRORLOG.n``).  Empty lines are numbered and left
+    out, except for a first one.
     """
-    files = spark.read.format("binaryFile").load(path)
-    text = F.decode(F.col("content"), encoding)
-    lines = files.select(
-        F.regexp_extract(F.col("path"), server_from_path, 1).alias("server"),
-        F.regexp_extract(F.col("path"), r"([^/]+)$", 1).alias("file_name"),
-        F.coalesce(F.lit(collected_at), F.col("modificationTime")).cast("timestamp_ntz").alias("collected_at"),
-        F.posexplode(F.split(F.regexp_replace(text, "^\ufeff", ""), "\r?\n")).alias("pos", "line"))
-    out = lines.where(~((F.col("line") == "") & (F.col("pos") > 0)))
-    return align_schema(out.withColumn("line_no", F.col("pos") + 1), ERRORLOG_LINES)
+    encoding = {"UTF-16": "UTF-16LE"}.get(encoding.upper(), encoding)
+    found = (spark.read.option("lineSep", "\n").option("encoding", encoding).text(path)
+             .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("part"),
+                     F.col("_metadata.file_modification_time").alias("modified"), "value",
+                     F.monotonically_increasing_id().alias("place")))  # consecutive within a part
+    earlier = Window.partitionBy("path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = found.groupBy("path", "part").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    parts = parts.select("path", "part", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    line = F.decode(F.col("value").cast("binary"), encoding)
+    lines = found.join(parts, ["path", "part"]).select(
+        F.regexp_extract("path", server_from_path, 1).alias("server"),
+        F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
+        F.coalesce(F.lit(collected_at), F.col("modified")).cast("timestamp_ntz").alias("collected_at"),
+        (F.col("place") + F.col("shift") + 1).alias("line_no"),
+        F.regexp_replace(line, "^\ufeff|\r$", "").alias("line"))
+    return align_schema(lines.where("line <> '' or line_no = 1"), ERRORLOG_LINES)
 
 
 def read_listing(spark: SparkSession, manifest: str, fmt: str = "csv") -> DataFrame:

@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from fleetops.sources import readers
 from fleetops.sources.errorlog import parse_errorlog
 from fleetops.sources.schemas import schema
@@ -22,6 +24,22 @@ def test_read_errorlog_files_utf16(spark, tmp_path):
     assert [p.log_text for p in parsed] == ["Login failed for user 'ä'.", "Ünïcode"]
 
 
+@pytest.mark.parametrize("encoding", ["UTF-16LE", "UTF-8"])
+def test_large_errorlog_files_are_read_in_parts(spark, tmp_path, encoding):
+    # Log lines made up for the test; some are empty, equal or long.
+    texts = {f"ERRORLOG.{n}": [f"{i % 7} Ċ日本 line {'x' * (i * n % 90)}" if i % 11 else "" for i in range(700 * n)] for n in (1, 2, 3)}
+    for name, lines in texts.items():
+        (tmp_path / name).write_bytes("\r\n".join([*lines, "last"]).encode(encoding))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1777")
+    try:
+        found = readers.read_errorlog_files(spark, str(tmp_path / "ERRORLOG*"), encoding=encoding)
+        got = {(r.file_name, r.line_no, r.line) for r in found.collect()}
+        assert found.count() == len(got)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == {(name, i, line) for name, lines in texts.items() for i, line in enumerate([*lines, "last"], 1) if line or i == 1}
+
+
 def test_gather_keeps_origin_and_duplicates(spark, tmp_path):
     s = schema("name string, value string")
     for server, db in (("a", "x"), ("a", "y"), ("b", "x")):
