@@ -5,10 +5,11 @@ files or writes a new location; nothing overwrites a path the same plan reads.
 
 * History tables are append-only and partitioned by change day, so retention
   is a partition filter at the scan (:func:`read_history`).
-* Published tables are versioned: each run writes ``version=<label>/`` with
-  the previous rows of servers that did not report plus the new rows of those
-  that did (:func:`publish_slices`), so an empty result clears a slice without
-  deleting anything in place.  Readers take the newest committed version.
+* Published tables have a slice per server.  A run writes the slices of the
+  servers that reported and a new index, which says for each server which run
+  wrote its current slice (:func:`publish_slices`).  Other slices stay where
+  they are.  Small tables are versioned as a whole (:func:`write_version`).
+  Readers take the newest finished index or version.
 """
 
 from __future__ import annotations
@@ -93,15 +94,18 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
 
 
 def read_published(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Current content of a published (versioned) table."""
+    """Current content of a published table, sliced or versioned as a whole."""
+    index = latest_version(spark, f"{path}/index")
+    if index is not None:
+        return _read_slices(spark, path, index)
     version = latest_version(spark, path)
-    if version is None:
+    if version is not None:
         if schema is None:
-            raise FileNotFoundError(path)
-        return spark.createDataFrame([], schema)
+            return _read_versions(spark, path, [version]).drop("version")
+        return spark.read.option("basePath", path).schema(schema).parquet(f"{path}/version={version}").drop("version")
     if schema is None:
-        return _read_version(spark, path, version)
-    return spark.read.option("basePath", path).schema(schema).parquet(f"{path}/version={version}").drop("version")
+        raise FileNotFoundError(path)
+    return spark.createDataFrame([], schema)
 
 
 def write_version(df: DataFrame, path: str, version: str,
@@ -122,18 +126,28 @@ def write_version(df: DataFrame, path: str, version: str,
     writer.parquet(f"{path}/version={version}")
 
 
-def _read_version(spark: SparkSession, path: str, version: str) -> DataFrame:
-    """One version of a published table, its partition values as written.
+def _read_versions(spark: SparkSession, path: str, versions: list[str]) -> DataFrame:
+    """Some versions of a table and the ``version`` of each row, with partition
+    values as written.
 
     Partition values are names (servers, releases), so they are read as strings:
     a guessed type would turn the server ``0042`` into the number 42.
     """
-    first = f"{path}/version={version}"
-    found = spark.read.option("mergeSchema", "true").option("basePath", path).parquet(first)
+    folders = [f"{path}/version={v}" for v in versions]
+    found = spark.read.option("mergeSchema", "true").option("basePath", path).parquet(*folders)
     inside = {f.name for f in spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true")
-              .parquet(first).schema.fields}
+              .parquet(*folders).schema.fields}
     fields = [f if f.name in inside else StructField(f.name, StringType()) for f in found.schema.fields]
-    return spark.read.schema(StructType(fields)).option("basePath", path).parquet(first).drop("version")
+    return spark.read.schema(StructType(fields)).option("basePath", path).parquet(*folders)
+
+
+def _read_slices(spark: SparkSession, path: str, label: str) -> DataFrame:
+    index = spark.read.parquet(f"{path}/index/version={label}")
+    # As many runs as have slices that are still current; one if all servers reported.
+    versions = [r.version for r in index.select("version").distinct().toLocalIterator()]
+    if not versions:
+        return spark.read.parquet(f"{path}/columns/version={label}")
+    return _read_versions(spark, f"{path}/slices", versions).join(index, index.columns, "left_semi").drop("version")
 
 
 def publish_slices(df: DataFrame, path: str, reporting: DataFrame | Iterable[str],
@@ -141,22 +155,26 @@ def publish_slices(df: DataFrame, path: str, reporting: DataFrame | Iterable[str
                    partition_by: list[str] | None = None) -> str:
     """Replace the slices of the reporting servers in a published table.
 
-    The new version holds the previous rows of servers that did not report,
-    plus the new rows of those that did.  A reporting server without rows
-    therefore ends up with an empty slice, and a server that did not report
-    keeps its old one.  Returns the version written.
+    Only these slices are written.  A reporting server without rows ends up
+    with an empty slice, and a server that did not report keeps its old one.
+    Returns the version written.
     """
     spark = df.sparkSession
     if not isinstance(reporting, DataFrame):
         reporting = spark.createDataFrame([(s,) for s in reporting], f"{partition} string")
     reporting = reporting.select(partition).distinct()
     version = version or new_version()
-    previous = latest_version(spark, path)
-    rows = df.join(reporting, partition, "left_semi")
+    write_version(df.join(reporting, partition, "left_semi"), f"{path}/slices", version, partition_by or [partition])
+    df.limit(0).write.mode("errorifexists").parquet(f"{path}/columns/version={version}")
+    # The folders tell which servers have rows; no column is read.
+    columns = StructType([*df.schema.fields, StructField("version", StringType())])
+    index = (spark.read.schema(columns).option("basePath", f"{path}/slices").parquet(f"{path}/slices/version={version}")
+             .select(partition, "version").distinct())
+    previous = latest_version(spark, f"{path}/index")
     if previous is not None:
-        old = _read_version(spark, path, previous)
-        rows = old.join(reporting, partition, "left_anti").unionByName(rows, allowMissingColumns=True)
-    write_version(rows, path, version, partition_by or [partition])
+        old = spark.read.parquet(f"{path}/index/version={previous}")
+        index = old.join(reporting, partition, "left_anti").unionByName(index)
+    write_version(index, f"{path}/index", version)
     return version
 
 
@@ -164,18 +182,10 @@ def publish_by_release(df: DataFrame, path: str, reporting: DataFrame | Iterable
                        version: str | None = None) -> str:
     """Publish rows into one target per release (partition ``release``), each
     split by server, replacing only the reporting servers' slices.  Column
-    sets may differ between releases; :func:`read_by_release` merges them."""
+    sets may differ between runs; :func:`read_published` merges them."""
     return publish_slices(df, path, reporting, version, partition_by=["release", "server"])
 
 
-def read_by_release(spark: SparkSession, path: str) -> DataFrame:
-    """Read every release target back, merging their column sets."""
-    version = latest_version(spark, path)
-    if version is None:
-        raise FileNotFoundError(path)
-    return _read_version(spark, path, version)
-
-
 def write_new_location(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a result to a location that must not exist yet."""
     writer = df.write.mode("errorifexists")

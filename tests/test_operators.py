@@ -162,6 +162,20 @@ def test_service_instances_and_cube_assignment(spark):
     assert [r.i for r in backups.unmatched_cube_instances(inst).collect()] == ["h\\c"]
 
 
+def test_publish_slices_writes_reporting_servers_only(spark, tmp_path):
+    path, schema = str(tmp_path / "published"), "server string, v int"
+    frame = lambda *rows: spark.createDataFrame(rows, schema)
+    current = lambda: sorted((r.server, r.v) for r in sinks.read_published(spark, path).collect())
+    sinks.publish_slices(frame(), path, ["a"], "v0")
+    assert current() == []
+    sinks.publish_slices(frame(("a", 1), ("0042", 2), ("c", 3), ("not reporting", 9)), path, ["a", "0042", "c"], "v1")
+    sinks.publish_slices(frame(("a", 5), ("a", 6)), path, ["a"], "v2")
+    assert current() == [("0042", 2), ("a", 5), ("a", 6), ("c", 3)]
+    assert [p.name for p in (tmp_path / "published" / "slices" / "version=v2").iterdir() if p.is_dir()] == ["server=a"]
+    sinks.publish_slices(frame(), path, ["0042", "a", "c"], "v3")
+    assert current() == [] and sinks.read_published(spark, path).columns == ["server", "v"]
+
+
 def test_publish_slices_clears_empty_reporting_slice(spark, tmp_path):
     path = str(tmp_path / "pub")
     schema = "server string, v int"
@@ -220,7 +234,7 @@ def test_published_names_survive_reading_back(spark, tmp_path):
     rows = lambda *r: spark.createDataFrame(list(r), "server string, release string, name string")
     sinks.publish_by_release(rows(("0042", "2014", "a"), ("S2", "2016", "b")), path, ["0042", "S2"], "1")
     sinks.publish_by_release(rows(("S3", "unknown", "c")), path, ["S3"], "2")
-    got = {(r.server, r.release, r.name) for r in sinks.read_by_release(spark, path).collect()}
+    got = {(r.server, r.release, r.name) for r in sinks.read_published(spark, path).collect()}
     assert got == {("0042", "2014", "a"), ("S2", "2016", "b"), ("S3", "unknown", "c")}
 
 
