@@ -132,7 +132,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     without the case of A-Z.  Earlier means a smaller ``doc_id`` and, within a
     document, a smaller line number; rows without an id come last.  Lines of
     fewer than 5 words are never removed.  From 10 words on, a line also
-    repeats an earlier one if one word is added, missing or different.
+    repeats an earlier one if one word is added, missing or different; that one
+    may go as a repeat itself.
 
     Returns one row per document that has such lines: ``doc_key`` (the hash
     ``xxhash64(doc_id, text)``) and ``lines``, their numbers from 0.  Rows with
@@ -152,7 +153,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
                    .withColumn("rank", F.monotonically_increasing_id()), "ranked-lines")
     wanted = ranked.groupBy(F.col("place.doc_key").alias("doc_key")).agg(
         F.collect_list(F.struct("place.line", "rank")).alias("lines"))
-    lines = saved(_neighbourhoods(keyed.join(wanted, "doc_key").select("text", "lines")), "neighbourhoods")
+    # The list of wanted lines grows with the corpus, so the join never counts on its being small.
+    lines = saved(_neighbourhoods(keyed.join(wanted.hint("merge"), "doc_key").select("text", "lines")), "neighbourhoods")
 
     # One word differs: the same place left out of lines of the same length.
     # All such lines are one word apart, so each is held against the earliest.
