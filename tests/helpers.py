@@ -15,7 +15,7 @@ FLEET_TABLES = [
     "fleet_servers", "config_observations", "database_observations", "file_observations",
     "backup_history", "backup_run_marks", "folder_listing", "errorlog_lines", "index_stats",
     "principals", "agent_schedules", "admin_config", "index_maintenance", "checkdb_lines",
-    "sizing_requests", "server_details", "events",
+    "sizing_requests", "server_details",
 ]
 
 NOW = dt.datetime(2026, 12, 1)
@@ -24,7 +24,7 @@ NOW = dt.datetime(2026, 12, 1)
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in FLEET_TABLES:
+    for t in [*FLEET_TABLES, "events"]:
         path = os.path.join(root, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
