@@ -87,6 +87,39 @@ def restore_sequence(spark: SparkSession, root: str) -> DataFrame:
         "physical_device_name", "backup_finish_date")
 
 
+def deletable_backups(spark: SparkSession, root: str, now: dt.datetime | None = None, days: int = 14,
+                      kept_path: str | None = None) -> DataFrame:
+    """Backups that no restore to a point of the last ``days`` days needs.
+
+    A database's base is the full backup that finished last before these days
+    began; every backup that finished before its base can go.  Copy-only and
+    unfinished backups are neither a base nor listed, and a database without a
+    base keeps everything.  Databases count by name, whether they still exist
+    or not.  With ``kept_path``, the backup history without these backups is
+    written there as a new version.
+    """
+    now = run_time(spark, root, now)
+    history = read_table(spark, root, "backup_history")
+    sets = (history.where(F.col("backup_finish_date").isNotNull() & ~F.col("is_copy_only"))
+            .select("server", "database_name", F.lower("database_name").alias("_db"), "backup_set_id", "type",
+                    "backup_finish_date", "backup_size", "physical_device_name").dropDuplicates(["backup_set_id"]))
+    oldest = ts_literal(now - dt.timedelta(days=days))
+    bases = (sets.where((F.col("type") == "D") & (F.col("backup_finish_date") <= oldest)).groupBy("server", "_db")
+             .agg(F.max(F.struct("backup_finish_date", "backup_set_id")).alias("base")))
+    out = sets.join(bases, ["server", "_db"]).where(F.col("backup_finish_date") < F.col("base.backup_finish_date")).select(
+        "server", "database_name", "backup_set_id", "type", "backup_finish_date", "backup_size", "physical_device_name",
+        F.col("base.backup_set_id").alias("base_backup_set_id"))
+    if kept_path:
+        sinks.write_version(history.join(out, "backup_set_id", "left_anti").select(*history.columns), kept_path,
+                            sinks.new_version(now))
+    return out
+
+
+def freed_by_server(deletable: DataFrame) -> DataFrame:
+    """Backups and bytes that :func:`deletable_backups` frees on each server."""
+    return deletable.groupBy("server").agg(F.count("*").alias("backups"), F.sum("backup_size").alias("bytes"))
+
+
 #: Default age above which a database's last log backup is late at the
 #: nightly run: log backups run hourly until 22:00, so six hours means several
 #: of the day's last runs left no log backup.
@@ -354,6 +387,17 @@ SELECT *, (epoch_us(TIMESTAMP '{{now}}') - epoch_us(last_log_backup)) / 3.6e9 AS
 FROM lagged
 """
 
+DELETABLE_BACKUPS_SQL = """
+WITH s AS (SELECT DISTINCT server, database_name, backup_set_id, type, backup_finish_date, backup_size, physical_device_name
+           FROM backup_history WHERE backup_finish_date IS NOT NULL AND NOT is_copy_only)
+SELECT s.*, b.backup_set_id AS base_backup_set_id
+FROM s JOIN s b ON b.server = s.server AND lower(b.database_name) = lower(s.database_name) AND b.type = 'D'
+  AND b.backup_finish_date <= TIMESTAMP '{now}' - INTERVAL 14 DAY AND s.backup_finish_date < b.backup_finish_date
+WHERE NOT EXISTS (SELECT 1 FROM s x WHERE x.server = b.server AND lower(x.database_name) = lower(b.database_name) AND x.type = 'D'
+  AND x.backup_finish_date <= TIMESTAMP '{now}' - INTERVAL 14 DAY
+  AND (x.backup_finish_date, x.backup_set_id) > (b.backup_finish_date, b.backup_set_id))
+"""
+
 RESTORE_SEQUENCE_SQL = f"""
 WITH s AS (
   SELECT DISTINCT server, lower(database_name) AS db, backup_set_id, type, physical_device_name,

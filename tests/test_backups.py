@@ -1,7 +1,11 @@
+import os
+
 import pytest
-from helpers import assert_same
+from helpers import assert_same, rows_of
 
 from fleetops.plans import backups
+from fleetops.sources import sinks
+from fleetops.sources.tables import read_table
 
 
 @pytest.fixture(params=["sf001", "odd"])
@@ -18,6 +22,27 @@ def test_restore_sequence(spark, root):
     assert_same(backups.restore_sequence(spark, root), root, backups.RESTORE_SEQUENCE_SQL)
 
 
+def test_deletable_backups(spark, root):
+    assert assert_same(backups.deletable_backups(spark, root), root, backups.DELETABLE_BACKUPS_SQL) > 0
+
+
+def test_restores_do_not_need_the_deletable_backups(spark, sf001, tmp_path):
+    left = tmp_path / "fleet"
+    left.mkdir()
+    for name in os.listdir(sf001):
+        if name != "backup_history.parquet":
+            os.symlink(os.path.join(sf001, name), left / name)
+    gone = backups.deletable_backups(spark, sf001, kept_path=str(tmp_path / "kept"))
+    kept = sinks.read_published(spark, str(tmp_path / "kept"))
+    kept.write.parquet(str(left / "backup_history.parquet"))
+    freed = {r.server: r.bytes for r in backups.freed_by_server(gone).collect()}
+    assert sum(freed.values()) == sum(r.backup_size for r in gone.collect()) > 0
+    assert kept.select("backup_set_id").distinct().count() + gone.count() == (
+        read_table(spark, sf001, "backup_history").select("backup_set_id").distinct().count())
+    assert rows_of(backups.restore_sequence(spark, str(left))) == rows_of(backups.restore_sequence(spark, sf001))
+    assert backups.deletable_backups(spark, str(left)).isEmpty()
+
+
 def test_last_backup_per_database(spark, root):
     assert_same(backups.last_backup_per_database(spark, root), root,
                 backups.LAST_BACKUP_PER_DATABASE_SQL)
