@@ -1,10 +1,10 @@
 """Find passages of benchmark items inside documents by winnowing.
 
-Every run of ``span`` words has one fingerprint: the smallest hash among its
-``gram``-word sequences.  Neighbouring runs mostly share it, so a text has few
-fingerprints, yet two texts with a common run of ``span`` words always share
-the one of that run.  Fingerprints of documents and items are joined, and a
-hit counts where the whole runs around the common fingerprint agree.
+Of every few neighbouring ``gram``-word sequences of a text, the one with the
+smallest hash is a fingerprint.  Two texts with a common run of ``span`` words
+always share a fingerprint inside it, at the same place of the run.  The
+fingerprints of documents and items are joined, and each hit is extended word
+by word to both sides; it counts if ``span`` words agree.
 """
 
 from __future__ import annotations
@@ -13,90 +13,109 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetops.llm.common import saved, table
-from fleetops.llm.text import ALPHANUMERIC, buffers, parts, words
+from fleetops.llm.text import ALPHANUMERIC, Words, buffers, parts, words
 
 #: Bits of the filter that holds the items' fingerprints (1 MB for any number
 #: of items).  It only spares documents' fingerprints the join; it decides nothing.
 FILTER_BITS = 23
 
-_RUNS = "n_words bigint, runs array<struct<print: bigint, run: bigint, start: int, length: int>>"
-
-
-def _runs(found, span: int, gram: int, short: list[int], whole_only: bool):
-    """(text, fingerprint, run hash, start, length) of the texts' runs."""
-    counts = np.diff(found.first)
-    full, first = found.ngrams(span)
-    if len(full):
-        small, small_first = found.ngrams(gram)
-        at = np.arange(len(full)) + np.repeat(small_first[:-1] - first[:-1], np.diff(first))
-        least = small[at]
-        for j in range(1, span - gram + 1):
-            np.minimum(least, small[at + j], out=least)
-        text = np.repeat(np.arange(len(counts)), np.diff(first))
-        yield text, least, full, np.arange(len(full)) - first[text], span
-    for length in short:
-        run, first = found.ngrams(length)
-        text = np.repeat(np.arange(len(counts)), np.diff(first))
-        start = np.arange(len(run)) - first[text]
-        if whole_only:
-            keep = counts[text] == length
-            text, run, start = text[keep], run[keep], start[keep]
-        yield text, run, run, start, length
-
-
-def _fingerprint(texts: DataFrame, keys: list[str], span: int, gram: int, short: list[int],
-                 whole_only: bool, known: np.ndarray | None) -> DataFrame:
-    """Per text: its number of words and its runs, those with a known fingerprint if given."""
+_MARKS = ("n_words bigint, marks array<struct<print: bigint, start: int, length: int, "
+          "before: array<bigint>, after: array<bigint>>>")
+
+
+def _winnowed(found: Words, span: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first word and hash of each fingerprint: the last smallest of its window."""
+    hashes, first = found.ngrams(gram)
+    width = span - gram + 1
+    windows = np.maximum(np.diff(first) - (width - 1), 0)
+    at = np.arange(windows.sum()) + np.repeat(first[:-1] - (np.cumsum(windows) - windows), windows)
+    chosen = at.copy()
+    for j in range(1, width):
+        chosen = np.where(hashes[at + j] <= hashes[chosen], at + j, chosen)
+    chosen = np.unique(chosen)
+    text = np.searchsorted(first, chosen, side="right") - 1
+    return text, chosen - first[text] + found.first[text], hashes[chosen]
+
+
+def _whole(found: Words, length: int, items: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same for items of only ``length`` words, or all places they may have in a document."""
+    hashes, first = found.ngrams(length)
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    start = np.arange(len(hashes)) - first[text] + found.first[text]
+    keep = np.diff(found.first)[text] == length if items else slice(None)
+    return text[keep], start[keep], hashes[keep]
+
+
+def _around(found: Words, text: np.ndarray, start: np.ndarray, reach: int, step: int) -> pa.ListArray:
+    """Up to ``reach`` words of the text from each ``start``, going by ``step``."""
+    room = start - found.first[text] + 1 if step < 0 else found.first[text + 1] - start
+    counts = np.clip(room, 0, reach)
+    ends = np.concatenate([[0], np.cumsum(counts)])
+    place = np.arange(ends[-1]) - np.repeat(ends[:-1], counts)
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(
+        found.hashes[np.repeat(start, counts) + step * place].view(np.int64)))
+
+
+def _fingerprints(texts: DataFrame, keys: list[str], span: int, gram: int, short: list[int],
+                  known: np.ndarray | None = None) -> DataFrame:
+    """Per text: its number of words and its fingerprints with the words around them.
+
+    With ``known`` the texts are documents, and only fingerprints in that filter stay.
+    """
     kept = texts.select(*keys, "text")
-    schema = StructType(kept.select(*keys).schema.fields + StructType.fromDDL(_RUNS).fields)
-    kind = pa.list_(pa.struct([("print", pa.int64()), ("run", pa.int64()),
-                               ("start", pa.int32()), ("length", pa.int32())]))
+    schema = StructType(kept.select(*keys).schema.fields + StructType.fromDDL(_MARKS).fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw, offsets = buffers(batch.column("text"))
             for a, b in parts(offsets):
                 found = words(raw, offsets[a:b + 1], ALPHANUMERIC)
-                rows = []
-                for text, mark, whole, start, length in _runs(found, span, gram, short, whole_only):
+                sides = []
+                for length, reach, (text, start, mark) in [
+                        (gram, span - gram, _winnowed(found, span, gram)),
+                        *((n, 0, _whole(found, n, known is None)) for n in short)]:
                     if known is not None:
                         keep = known[mark >> np.uint64(64 - FILTER_BITS)]
-                        text, mark, whole, start = text[keep], mark[keep], whole[keep], start[keep]
-                    rows.append((text, mark, whole, start, np.full(len(text), length)))
-                text, mark, whole, start, length = (
-                    [np.concatenate(x) for x in zip(*rows)] if rows else [np.empty(0, np.uint64)] * 5)
+                        text, start, mark = text[keep], start[keep], mark[keep]
+                    sides.append((text, pa.StructArray.from_arrays(
+                        [pa.array(mark.view(np.int64)), pa.array((start - found.first[text]).astype(np.int32)),
+                         pa.array(np.full(len(text), length, np.int32)), _around(found, text, start - 1, reach, -1),
+                         _around(found, text, start + length, reach, 1)],
+                        names=["print", "start", "length", "before", "after"])))
+                text = np.concatenate([x for x, _ in sides])
                 order = np.argsort(text, kind="stable")
-                ends = np.searchsorted(text[order], np.arange(b - a + 1))
-                values = pa.StructArray.from_arrays(
-                    [pa.array(mark[order].view(np.int64)), pa.array(whole[order].view(np.int64)),
-                     pa.array(start[order].astype(np.int32)), pa.array(length[order].astype(np.int32))],
-                    fields=list(kind.value_type))
+                ends = np.searchsorted(text[order], np.arange(b - a + 1)).astype(np.int32)
+                marks = pa.concat_arrays([x for _, x in sides]).take(pa.array(order))
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(k).slice(a, b - a) for k in keys),
-                     pa.array(np.diff(found.first).astype(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values, type=kind)],
-                    names=[*keys, "n_words", "runs"])
+                    [*(batch.column(k).slice(a, b - a) for k in keys), pa.array(np.diff(found.first).astype(np.int64)),
+                     pa.ListArray.from_arrays(pa.array(ends), marks)], names=[*keys, "n_words", "marks"])
 
     return kept.mapInArrow(run, schema)
 
 
-def _filter(spark: SparkSession, runs: DataFrame) -> np.ndarray:
+def _filter(marks: DataFrame) -> np.ndarray:
     """Which leading bits the items' fingerprints have: a table of fixed size."""
     slot = F.shiftrightunsigned("print", 64 - FILTER_BITS)
-    rows = (runs.select((slot / 32).cast("int").alias("cell"),
-                        F.expr(f"shiftleft(1L, cast(shiftrightunsigned(print, {64 - FILTER_BITS}) % 32 as int))").alias("bit"))
+    rows = (marks.select((slot / 32).cast("int").alias("cell"),
+                         F.expr(f"shiftleft(1L, cast(shiftrightunsigned(print, {64 - FILTER_BITS}) % 32 as int))").alias("bit"))
             .groupBy("cell").agg(F.bit_or("bit").alias("bits")).toPandas())
     cells = np.zeros(1 << (FILTER_BITS - 5), dtype=np.uint32)
     cells[rows["cell"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).astype(np.uint32)
     return np.unpackbits(cells.view(np.uint8), bitorder="little").astype(bool)
 
 
-def benchmark_overlap(documents: DataFrame, items: DataFrame, span: int = 10, gram: int = 5) -> DataFrame:
+def _agreeing(ours: str, theirs: str) -> Column:
+    """How many words agree before the first that differs or is missing."""
+    same = F.zip_with(ours, theirs, lambda x, y: F.coalesce(x == y, F.lit(False)))
+    return (F.array_position(F.concat(same, F.array(F.lit(False))), False) - 1).cast("int")
+
+
+def benchmark_overlap(documents: DataFrame, items: DataFrame, span: int = 10, gram: int = 8) -> DataFrame:
     """Per document: how many of its words lie in passages of which items.
 
     ``documents`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and
@@ -106,29 +125,39 @@ def benchmark_overlap(documents: DataFrame, items: DataFrame, span: int = 10, gr
 
     Returns one row per row of ``documents``: ``doc_id``, ``doc_key`` (the hash
     ``xxhash64(doc_id, text)``), ``n_words``, ``n_hit`` (words inside passages)
-    and ``items`` (ids of the items, sorted as strings).  Null and empty texts have no words and no hits; an item
-    without an id still marks words.  Rows that share an id are judged each by
-    its own text.
+    and ``items`` (ids of the items, sorted as strings).  Null and empty texts
+    have no words and no hits, and without items nothing has; an item without
+    an id still marks words.  Rows that share an id are judged each by its own
+    text, and texts of any length are read whole.
+
+    A longer ``gram`` gives more fingerprints, of which fewer meet by chance.
     """
-    spark = documents.sparkSession
-    lengths = _fingerprint(items, ["item_id"], span, gram, [], False, None)
+    lengths = _fingerprints(items, ["item_id"], span, gram, [])
     short = sorted(r[0] for r in lengths.where(f"n_words between 1 and {span - 1}")
                    .select("n_words").distinct().collect())
-    item_runs = saved(_fingerprint(items, ["item_id"], span, gram, short, True, None)
-                      .select("item_id", F.explode("runs").alias("r"))
-                      .select("item_id", "r.print", "r.run", "r.length").distinct(), "item-runs")
+    # Items that share a passage share its row, and documents meet that row once.
+    passages = saved(_fingerprints(items, ["item_id"], span, gram, short)
+                     .select("item_id", "n_words", F.explode("marks").alias("m"))
+                     .groupBy("m.print", "m.before", "m.after", F.least("n_words", F.lit(span)).alias("least"))
+                     .agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
+                     .withColumn("owners", F.xxhash64("items")), "passages")
+    owners = passages.groupBy("owners").agg(F.first("items").alias("items"))
     keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc_key"))
-    marked = saved(_fingerprint(keyed, ["doc_id", "doc_key"], span, gram, short, False,
-                                _filter(spark, item_runs)), "document-runs")
-    hits = (marked.where(F.size("runs") > 0).select("doc_key", F.explode("runs").alias("r"))
-            .select("doc_key", "r.*").join(item_runs, ["print", "run", "length"])
-            .groupBy("doc_key")
-            .agg(F.collect_set(F.struct("start", "length")).alias("found"),
-                 F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items")))
-    inside = F.size(F.array_distinct(F.flatten(F.transform(
-        "found", lambda r: F.sequence(r["start"], r["start"] + r["length"] - 1)))))
+    marked = saved(_fingerprints(keyed, ["doc_id", "doc_key"], span, gram, short, _filter(passages)), "document-marks")
+
+    met = (marked.where(F.size("marks") > 0).select("doc_key", F.explode("marks").alias("m"))
+           .select("doc_key", "m.print", "m.start", "m.length", F.col("m.before").alias("left"), F.col("m.after").alias("right"))
+           .join(passages.drop("items"), "print")
+           .select("doc_key", "owners", "least", (F.col("start") - _agreeing("left", "before")).alias("start"),
+                   (F.col("start") + F.col("length") + _agreeing("right", "after")).alias("end"))
+           .where("end - start >= least"))
+    hits = saved(met.groupBy("doc_key").agg(F.collect_set(F.struct("start", "end")).alias("found"),
+                                            F.collect_set("owners").alias("owners")), "hits")
+    inside = F.size(F.array_distinct(F.flatten(F.transform("found", lambda r: F.sequence(r["start"], r["end"] - 1)))))
+    named = (hits.select("doc_key", F.explode("owners").alias("owners")).join(owners, "owners")
+             .groupBy("doc_key").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")))
     return (marked.select("doc_id", "doc_key", "n_words")
-            .join(hits.select("doc_key", inside.cast("long").alias("n_hit"), "items"), "doc_key", "left")
+            .join(hits.select("doc_key", inside.cast("long").alias("n_hit")).join(named, "doc_key"), "doc_key", "left")
             .select("doc_id", "doc_key", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))
 
