@@ -25,9 +25,6 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 #: Sizes of the hashed vocabularies of path names and of words.
 PATH_SLOTS, WORD_SLOTS = 1024, 1024
 
-#: Words that a block is judged by at most; its text is kept whole.
-JUDGED_WORDS = 40
-
 
 def _slot(word: str, slots: int) -> int:
     return zlib.crc32(word.encode()) % slots
@@ -96,10 +93,10 @@ def blocks(page: str) -> list[Block]:
 
 
 def features(block: Block) -> tuple[list[int], list[int], tuple[float, ...]]:
-    """Slots of the block's path and words, and a few plain numbers."""
-    said = block.text[:400].lower().split()[:JUDGED_WORDS]
+    """Slots of the block's path and of all its different words, and a few plain numbers."""
+    said = {x.strip(".,:;!?()") for x in block.text.lower().split()}
     size = len(block.text)
-    return (block.path, [_slot(x.strip(".,:;!?()"), WORD_SLOTS) for x in said],
+    return (block.path, sorted({_slot(x, WORD_SLOTS) for x in said}),
             (min(size, 400) / 400, block.linked, float(size < 30), float(block.text[-1] in ".!?:;\"")))
 
 
@@ -167,8 +164,15 @@ def training_page(draw: random.Random) -> str:
                 parts.append("<ul>" + "".join(f"<li>{text(2, 20)}</li>" for _ in range(draw.randint(2, 5))) + "</ul>")
             elif kind == "table":
                 parts.append(f"<table><tr><td>{text(1, 4)}</td><td>{text(1, 4)}</td></tr></table>")
+            elif kind == "p" and draw.random() < 0.1:  # one word again and again
+                parts.append(f"<p>{' '.join([word()] * draw.randint(2, 90))}</p>")
             else:
-                parts.append(f"<{kind}>{text(1, 8) if kind == 'h2' else text(1, 90)}</{kind}>")
+                parts.append(f"<{kind}>{text(1, 8) if kind == 'h2' or draw.random() < 0.2 else text(1, 90)}</{kind}>")
+        if draw.random() < 0.3:  # articles often end with a few words
+            said = draw.choice(list(_AROUND.values()))[1].split()
+            first = draw.randrange(len(said))
+            own = " ".join(said[first:first + draw.randint(1, 4)])  # also with words of the parts around
+            parts.append(f"<p>{own + '.' if draw.random() < 0.3 else text(1, 5)}</p>")
         parts = [re.sub(r"<(p|h1|h2|ul|blockquote|pre|table|div)\b", r"<\1 data-main", x) for x in parts]
         if draw.random() < 0.3:
             parts.insert(draw.randint(1, len(parts)), around(draw.choice(["div", "form", "aside"])))

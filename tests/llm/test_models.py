@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +62,13 @@ def test_main_text_of_unseen_pages(spark):
     assert all(r.n_chars == len(r.text) for r in found.values()) and found[900].text == found[901].text == ""
 
 
+def test_articles_keep_all_their_paragraphs(spark, root):
+    pages = table(spark, root, "pages").select("page_id", "url", "html")
+    found = main_text.extract_main_text(pages).join(pages.drop("url"), "page_id").where("html like '%<article%'").collect()
+    inner = lambda page: "\n\n".join(b.text for b in blocks(re.search(r"<article\b.*?</article>", page, re.S)[0]))
+    assert found and sum(r.text == inner(r.html) for r in found) >= 0.999 * len(found)
+
+
 def test_blocks_decode_and_close():
     page = "<body><ul><li>a<li>b&amp;c</ul><p>x <b>y<br>z</b><p>&eacute;\n\t w<script>if (a<b) '</p>'</script></body>"
     assert [b.text for b in blocks(page)] == ["a", "b&c", "x y z", "é w"]
