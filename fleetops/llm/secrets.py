@@ -11,6 +11,9 @@ expression.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,25 +42,56 @@ ENCODINGS = [("^[0-9]+$", "0123456789"), ("^[0-9a-f]+$", "0123456789abcdef"), ("
 FALSE_DISCOVERIES = 0.05
 
 
+#: Values that are summed up at a time: a list that grows is copied at each step.
+BLOCK = 256
+
+
+def _let(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running_sums(sizes: Column) -> Column:
+    """For each value its sum with all before it: within blocks, then over them."""
+    last = lambda values: F.coalesce(F.get(values, F.size(values) - 1), F.lit(0))
+    grown = lambda values: F.aggregate(values, F.array().cast("array<int>"),
+                                       lambda a, x: F.concat(a, F.array(last(a) + x)))
+    blocks = F.transform(F.sequence(F.lit(0), (F.size(sizes) / BLOCK).cast("int")),
+                         lambda i: grown(F.slice(sizes, i * BLOCK + 1, BLOCK)))
+    return _let(blocks, lambda inner: _let(grown(F.transform(inner, last)), lambda outer: F.flatten(F.transform(
+        inner, lambda values, i: _let(F.coalesce(F.get(outer, i - 1), F.lit(0)), lambda before: F.transform(
+            values, lambda x: x + before))))))
+
+
 def _spans(text: Column, pattern: str, kind: str, group: int, least: int) -> Column:
     """Matches of enough characters as structs of start, end, kind and string.
 
-    Starts add up the text between matches and the matches before.
+    Ends add up the text between matches and the matches themselves.
     """
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     judged = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("found"), judged.alias("judged"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(
-        "array<struct<start:int,end:int,kind:string,string:string>>").alias("spans"))
+    pairs = F.filter(F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("found"), judged.alias("judged")),
+                     lambda x: x["found"].isNotNull())
 
-    def step(so_far: Column, pair: Column) -> Column:
-        begin = so_far["at"] + F.length(pair["gap"])
-        end = begin + F.length(pair["found"])
-        span = F.struct(begin.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), pair["found"].alias("string"))
-        keep = F.length(pair["judged"]) >= least
-        return F.struct(end.alias("at"), F.when(keep, F.concat(so_far["spans"], F.array(span)))
-                        .otherwise(so_far["spans"]).alias("spans"))
-    return F.aggregate(F.slice(pairs, 1, F.size(whole)), start, step)["spans"]
+    def placed(x: Column, end: Column) -> Column:
+        span = F.struct((end - F.length(x["found"])).alias("start"), end.alias("end"), F.lit(kind).alias("kind"),
+                        x["found"].alias("string"))
+        return F.when(F.length(x["judged"]) >= least, span)
+    sizes = lambda found: F.transform(found, lambda x: F.length(x["gap"]) + F.length(x["found"]))
+    return _let(pairs, lambda found: _let(sizes(found), lambda size: _let(_running_sums(size), lambda ends: F.filter(
+        F.transform(found, lambda x, i: placed(x, F.get(ends, i))), lambda x: x.isNotNull()))))
+
+
+def _touched(x: Column, spans: Column) -> Column:
+    """Whether ``x`` overlaps one of the ``spans`` of one kind, by binary search.
+
+    These are in order and apart, so only the last that starts before the end
+    of ``x`` can reach it.
+    """
+    steps = F.array(*[F.lit(1 << i) for i in range(28, -1, -1)])
+    before = F.aggregate(steps, F.lit(0), lambda n, step: F.when(
+        F.get(spans, n + step - 1)["start"] < x["end"], n + step).otherwise(n))
+    return (F.size(spans) > 0) & F.coalesce(F.get(spans, before - 1)["end"] > x["start"], F.lit(False))
 
 
 def _normal_tail(z: Column) -> Column:
@@ -67,11 +101,6 @@ def _normal_tail(z: Column) -> Column:
     return F.least(F.lit(1.0), 2 * F.exp(-z * z / 2) / 2.5066282746 * series)
 
 
-def _let(value: Column, use) -> Column:
-    """``use(value)`` with the value computed once."""
-    return F.transform(F.array(value), use)[0]
-
-
 def p_random(string: Column) -> Column:
     """How well a string passes as random: the smallest of three p-values, times three.
 
@@ -116,13 +145,13 @@ def _random_ones(judged: Column) -> Column:
     """
     size = F.size(judged)
     total = F.aggregate(judged, F.lit(0.0), lambda a, x: a + F.length(x["string"]))
-    weighted = F.transform(judged, lambda x: x["p"] * total / size / F.length(x["string"]))
+    weighted = lambda length: F.transform(judged, lambda x: x["p"] * length / size / F.length(x["string"]))
 
-    def remaining(values: Column) -> Column:
+    def level(values: Column) -> Column:
         passed = F.transform(F.array_sort(values), lambda p, i: F.when(p <= FALSE_DISCOVERIES * (i + 1) / size, p))
         return F.coalesce(F.array_max(passed), F.lit(-1.0))
-    return _let(F.struct(weighted.alias("values"), remaining(weighted).alias("level")), lambda s: F.filter(
-        judged, lambda x, i: F.get(s["values"], i) > s["level"]))
+    return _let(total, lambda length: _let(weighted(length), lambda values: _let(level(values), lambda least: F.filter(
+        judged, lambda x, i: F.get(values, i) > least))))
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:
@@ -133,7 +162,9 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     and ``random`` for other long strings that pass as random.
     They are in order of start and form; known forms of different kinds may
     overlap, random strings never overlap them.  Null and empty texts have
-    none; other columns are ignored.
+    none; other columns are ignored, and repeated rows give repeated results.
+    Texts are read whole; the time for one grows about with its length, also
+    if it is full of secrets.
     """
     text = F.coalesce("text", F.lit(""))
     none = F.array().cast("array<struct<start:int,end:int,kind:string,string:string>>")
@@ -142,10 +173,11 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     forms = [F.when(hints[kind], _spans(text, pattern, kind, group, least)).otherwise(none)
              for kind, pattern, group, least in FORMS]
     other = F.when(text.rlike(CANDIDATE), _spans(text, CANDIDATE, "random", 0, 20)).otherwise(none)
-    found = documents.select("doc_id", F.concat(*forms).alias("known"), other.alias("other"))
-    free = F.filter("other", lambda x: ~F.exists(
-        "known", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
-    judged = F.transform(free, lambda x: x.withField("p", p_random(x["string"])))
+    found = documents.select("doc_id", _let(F.struct(*[x.alias(kind) for x, (kind, *_) in zip(forms, FORMS)], other.alias("other")),
+                                            lambda x: F.struct(F.concat(*[x[kind] for kind, *_ in FORMS]).alias("known"), F.filter(
+                                                x["other"], lambda y: ~reduce(or_, [_touched(y, x[kind]) for kind, *_ in FORMS]))
+                                                .alias("free"))).alias("found")).select("doc_id", "found.*")
+    judged = F.transform("free", lambda x: x.withField("p", p_random(x["string"])))
     chosen = _let(judged, lambda strings: F.when(F.size(strings) > 0, _random_ones(strings)).otherwise(strings))
     place = {kind: i for i, kind in enumerate([*(f[0] for f in FORMS), "random"])}
     order = F.create_map(*[F.lit(x) for pair in place.items() for x in pair])
