@@ -47,7 +47,7 @@ class _Input:
                     shares += [1 / max(len(found), 1) ** 0.5] * len(found)
         order = np.argsort(slots, kind="stable")
         self.slots, self.cells = np.array(slots, np.int64), np.array(cells, np.int64)
-        self.shares, self.order = np.array(shares), order
+        self.shares, self.order = np.array(shares, np.float32), order
 
     def project(self, embedding: np.ndarray, plain: np.ndarray) -> np.ndarray:
         out = np.zeros((self.shape[0] * self.shape[1], embedding.shape[1]))

@@ -6,6 +6,7 @@ import html
 import random
 import re
 import zlib
+from functools import lru_cache
 
 #: A comment, an element whose content is no text, or any tag.
 _TAG = re.compile(
@@ -26,6 +27,7 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 PATH_SLOTS, WORD_SLOTS = 1024, 1024
 
 
+@lru_cache(maxsize=1 << 18)
 def _slot(word: str, slots: int) -> int:
     return zlib.crc32(word.encode()) % slots
 
@@ -94,9 +96,9 @@ def blocks(page: str) -> list[Block]:
 
 def features(block: Block) -> tuple[list[int], list[int], tuple[float, ...]]:
     """Slots of the block's path and of all its different words, and a few plain numbers."""
-    said = {x.strip(".,:;!?()") for x in block.text.lower().split()}
+    said = {_slot(x.strip(".,:;!?()"), WORD_SLOTS) for x in set(block.text.lower().split())}
     size = len(block.text)
-    return (block.path, sorted({_slot(x, WORD_SLOTS) for x in said}),
+    return (block.path, sorted(said),
             (min(size, 400) / 400, block.linked, float(size < 30), float(block.text[-1] in ".!?:;\"")))
 
 
