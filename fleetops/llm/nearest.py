@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetops.llm.common import partitions, saved, table
+from fleetops.llm.common import each_pair, saved, table
 
 #: Vectors stored and compared together, and queries that meet them at once.
 BLOCK, QUERY_BLOCK = 2_048, 1_024
@@ -112,14 +112,9 @@ def top_matches(vectors: DataFrame, every: int, k: int, scale: int = 256) -> Dat
     """
     every_block = saved(_blocks(vectors, scale, BLOCK, None), "vector-blocks")
     asked = saved(_blocks(vectors, scale, QUERY_BLOCK, every), "query-blocks")
-    # Each block of queries meets each block of vectors once.  The queries are
-    # copied to as many shares of the vectors as there are tasks.
-    shares = partitions(vectors.sparkSession)
-    asked = asked.select(*[F.col(c).alias(f"q_{c}") for c in asked.columns],
-                         F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"))
-    pairs = (every_block.withColumn("share", F.pmod(F.xxhash64("block"), F.lit(shares)).cast("int"))
-             .join(asked, "share")
-             .where("width = q_width"))
+    # Each block of queries meets each block of vectors once.
+    asked = asked.select(*[F.col(c).alias(f"q_{c}") for c in asked.columns])
+    pairs = each_pair(every_block, asked, F.col("width") == F.col("q_width"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
