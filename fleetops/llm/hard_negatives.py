@@ -19,10 +19,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetops.llm.common import partitions, saved
+from fleetops.llm.common import each_pair, saved
 
-#: Vectors of a bucket, anchors that meet it at once, and buckets held by a task.
-BUCKET, ANCHORS, BUCKETS_IN_TASK = 4_096, 1_024, 32
+#: Vectors of a bucket, and anchors that meet it at once.
+BUCKET, ANCHORS = 4_096, 1_024
 
 #: Beyond any score.
 _ANY = 1 << 62
@@ -137,20 +137,15 @@ class Bucket:
         return left
 
 
-def _search(anchors: DataFrame, buckets: DataFrame, n_buckets: int, same_label: bool, k: int) -> DataFrame:
+def _search(anchors: DataFrame, buckets: DataFrame, same_label: bool, k: int) -> DataFrame:
     """The ``k`` best vectors for every band of every anchor.
 
     ``anchors`` has ``row``, ``vec_id``, ``label``, ``width``, ``length``, ``x`` and
     ``low`` and ``high``: lists with the least and greatest score of each band.
     All anchors have equally many bands.
     """
-    spark = anchors.sparkSession
-    # Anchors are copied once for each share of the buckets, not for each bucket.
-    shares = max(1, min(partitions(spark), n_buckets), -(-n_buckets // BUCKETS_IN_TASK))
-    asked = (_blocks(anchors, ANCHORS, "a_")
-             .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))))
-    pairs = (buckets.withColumn("share", F.pmod(F.xxhash64("block"), F.lit(shares)).cast("int"))
-             .join(asked.withColumnRenamed("a_width", "width"), ["share", "width"]))
+    asked = saved(_blocks(anchors, ANCHORS, "a_"), "anchor-blocks")
+    pairs = each_pair(buckets, asked, F.col("width") == F.col("a_width"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, bucket = None, None
@@ -191,14 +186,14 @@ def _search(anchors: DataFrame, buckets: DataFrame, n_buckets: int, same_label:
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k))
 
 
-def _best(anchors: DataFrame, buckets: DataFrame, n_buckets: int, same_label: bool, k: int) -> DataFrame:
+def _best(anchors: DataFrame, buckets: DataFrame, same_label: bool, k: int) -> DataFrame:
     """As :func:`_search`, after the longest vectors have shown which scores can be had."""
-    longest = buckets.orderBy(F.col("length").desc(), "block").limit(1)
-    reached = (_search(anchors, longest, 1, same_label, k).where(F.col("rank") == k)
+    longest = saved(buckets.orderBy(F.col("length").desc(), "block").limit(1), "longest-bucket")
+    reached = (_search(anchors, longest, same_label, k).where(F.col("rank") == k)
                .groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("band", "score"))).alias("reached")))
     raised = F.transform("low", lambda low, i: F.greatest(low, F.try_element_at("reached", i.cast("bigint"))))
     anchors = anchors.join(reached, "row", "left").withColumn("low", raised).drop("reached")
-    return saved(_search(anchors, buckets, n_buckets, same_label, k), "best-vectors")
+    return saved(_search(anchors, buckets, same_label, k), "best-vectors")
 
 
 def mine_negatives(vectors: DataFrame, every: int, positives: int = 5, negatives: int = 10,
@@ -220,10 +215,9 @@ def mine_negatives(vectors: DataFrame, every: int, positives: int = 5, negatives
     """
     rows = saved(_whole_numbers(vectors, scale), "vectors")
     buckets = saved(_blocks(rows, BUCKET, ""), "vector-buckets")
-    n_buckets = buckets.count()
     band = lambda low, high: (F.array(low).alias("low"), F.array(high).alias("high"))
     anchors = rows.where(F.col("vec_id") % every == 0)
-    good = _best(anchors.select("*", *band(F.lit(-_ANY), F.lit(_ANY))), buckets, n_buckets, True, positives)
+    good = _best(anchors.select("*", *band(F.lit(-_ANY), F.lit(_ANY))), buckets, True, positives)
 
     # A positive with a score below zero has an empty range.
     score = F.col("score")
@@ -236,6 +230,6 @@ def mine_negatives(vectors: DataFrame, every: int, positives: int = 5, negatives
     asked = anchors.join(ranges, "row").select(*anchors.columns, filled("low", _ANY).alias("low"),
                                                filled("high", -_ANY).alias("high"))
     positive = F.try_element_at("positives", (F.col("band") + 1).cast("int"))
-    return (_best(asked, buckets, n_buckets, False, negatives).join(ranges, "row")
+    return (_best(asked, buckets, False, negatives).join(ranges, "row")
             .select("anchor_id", positive["positive_id"].alias("positive_id"), "rank", F.col("vec_id").alias("negative_id"),
                     positive["positive_score"].alias("positive_score"), F.col("score").alias("negative_score")))

@@ -56,6 +56,19 @@ def test_negatives_of_embeddings(spark, data_dir):
     assert found and found == _plain([tuple(r) for r in vectors.collect()], 50)
 
 
+def test_search_sends_no_vectors_to_the_driver(spark, monkeypatch):
+    plans, saved = [], hard_negatives.saved
+
+    def noted(frame, name):
+        if name == "best-vectors":
+            plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return saved(frame, name)
+    monkeypatch.setattr(hard_negatives, "saved", noted)
+    vectors = spark.createDataFrame([(i, [i / 8, 1.0], i % 2) for i in range(100)], "vec_id bigint, embedding array<double>, label int")
+    hard_negatives.mine_negatives(vectors, 10)
+    assert len(plans) == 2 and all("CartesianProduct" in p and "Broadcast" not in p for p in plans)
+
+
 def test_buckets_leave_out_only_what_cannot_reach():
     draw = np.random.default_rng(4)
     x = draw.normal(size=(3_000, 6))
