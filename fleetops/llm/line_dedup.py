@@ -68,6 +68,7 @@ def _occurrences(documents: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw, offsets = buffers(batch.column("text"))
+            ids = batch.select(["doc_id", "doc_key"])
             for a, b in parts(offsets):
                 lines = _Lines(raw[offsets[a]:offsets[b]], words(raw, offsets[a:b + 1]))
                 length = lines.end - lines.first
@@ -75,7 +76,8 @@ def _occurrences(documents: DataFrame) -> DataFrame:
                 near = (length >= NEAR_WORDS)[keep]
                 halves = lines.halves()[keep][near] if len(keep) else np.empty((0, 4), np.uint64)
                 ends = np.concatenate([[0], np.cumsum(near * 4)]).astype(np.int32)
-                rows = batch.slice(a, b - a).take(pa.array(lines.text[keep]))
+                # Only the ids are repeated for each line, never the whole text.
+                rows = ids.slice(a, b - a).take(pa.array(lines.text[keep]))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), rows.column("doc_key"), pa.array(lines.number[keep].astype(np.int32)),
                      pa.array(lines.run(lines.first, lines.end)[keep].view(np.int64)),
@@ -92,15 +94,15 @@ def _neighbourhoods(documents: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw, offsets = buffers(batch.column("text"))
-            wanted = [{x["line"]: x["rank"] for x in row} for row in batch.column("lines").to_pylist()]
             for a, b in parts(offsets):
+                wanted = [{x["line"]: x["rank"] for x in row} for row in batch.column("lines").slice(a, b - a).to_pylist()]
                 found = words(raw, offsets[a:b + 1])
                 lines = _Lines(raw[offsets[a]:offsets[b]], found)
                 short = found.hashes.astype(np.uint32).view(np.int32)
                 out = {"rank": [], "words": [], "variants": []}
                 for text, number, start, end in zip(*(x.tolist() for x in (
                         lines.text, lines.number, lines.first, lines.end))):
-                    if (rank := wanted[a + text].get(number)) is not None:
+                    if (rank := wanted[text].get(number)) is not None:
                         out["rank"].append(rank)
                         out["words"].append(short[start:end])
                         out["variants"].append(lines.without(np.arange(start, end), start, end).view(np.int64))
