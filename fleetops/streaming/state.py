stream_config_changes: loop over a key's rows instead of grouping them in pandas

Symptom: Nearly all CPU time of the stream went to Python, 18,775 of about 19,500 seconds per GB of settings observations.
Evidence: The state function made a pandas data frame for each observation time of each key, though a key mostly has one row at a time.
Fix: The rows of a key are sorted and walked through as plain tuples, and the observation time is no longer sent to Python twice. The stored state and its expiry stay as they were.
Effect: at 1 GB of input CPU 2790 -> 1568 s, shuffle 0.42 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 12937 -> 6633 s, shuffle 2.68 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 2729 -> 1421 s, shuffle 0.42 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -6,6 +6,8 @@ from __future__ import annotations
 import json
 import sys
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -32,10 +34,9 @@ def _changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterato
     if state.hasTimedOut:
         state.remove()
         return
-    frames = [b for b in batches if len(b)]
-    if not frames:
+    rows = sorted((row for b in batches for row in zip(b["_us"], b["value"], b["value_in_use"])), key=itemgetter(0))
+    if not rows:
         return
-    rows = pd.concat(frames).sort_values("_us", kind="stable")
     if state.exists:
         last_us, last_json, prev_json = state.get
         last_set = {tuple(p) for p in json.loads(last_json)}
@@ -43,13 +44,9 @@ def _changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterato
     else:
         last_us, last_set, prev_set = None, set(), set()
     out = []
-    for us, group in rows.groupby("_us", sort=True):
-        payloads = []
-        for v, u in zip(group["value"], group["value_in_use"]):
-            p = (None if pd.isna(v) else v, None if pd.isna(u) else u)
-            if p not in payloads:
-                payloads.append(p)
-        stamp = group["observed_at"].iloc[0]
+    # A key has few rows at each time, so plain loops cost far less than a data frame for each time.
+    for us, group in groupby(rows, key=itemgetter(0)):
+        payloads = list(dict.fromkeys((None if pd.isna(v) else v, None if pd.isna(u) else u) for _, v, u in group))
         if last_us is None or us > last_us:
             emit = [p for p in payloads if p not in last_set] if last_us is not None else payloads
             prev_set, last_set, last_us = last_set, set(payloads), int(us)
@@ -59,7 +56,7 @@ def _changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterato
             last_set |= set(new)
         else:
             continue
-        out += [(key[0], key[1], v, u, stamp) for v, u in emit]
+        out += [(key[0], key[1], v, u, pd.Timestamp(us, unit="us")) for v, u in emit]
     state.update((int(last_us), json.dumps(sorted(last_set, key=repr)),
                   json.dumps(sorted(prev_set, key=repr))))
     state.setTimeoutTimestamp(int(last_us // 1000) + STATE_TTL_DAYS * _DAY_MS)
@@ -77,7 +74,7 @@ def config_changes(observations: DataFrame, lateness: str = "1 day") -> DataFram
     obs = (observations.where(F.col("server").isNotNull() & F.col("name").isNotNull()
                               & F.col("observed_at").isNotNull())
            .withColumn(EVENT_TIME, ntz_to_instant("observed_at"))
-           .withColumn("_us", F.unix_micros(F.col(EVENT_TIME)))
+           .select("server", "name", "value", "value_in_use", EVENT_TIME, F.unix_micros(EVENT_TIME).alias("_us"))
            .withWatermark(EVENT_TIME, lateness))
     return (obs.groupBy("server", "name").applyInPandasWithState(
         _changes, CHANGE_SCHEMA, CHANGE_STATE, "append", GroupStateTimeout.EventTimeTimeout))

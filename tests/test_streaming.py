@@ -5,6 +5,7 @@ import datetime as dt
 import os
 import time
 
+import pandas as pd
 import pytest
 
 from fleetops.operators import history
@@ -58,6 +59,37 @@ def test_config_changes_with_restart_equal_backfill(spark, tmp_path):
     assert sorted((tuple(r) for r in spark.read.parquet(out).collect()), key=_key) == want
 
 
+class _State:
+    """The state of one key, kept in this process."""
+
+    hasTimedOut, exists, get = False, False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def setTimeoutTimestamp(self, ms):
+        self.timeout = ms
+
+
+def test_config_changes_of_a_key_need_no_data_frame_per_time(monkeypatch):
+    """Grouping a key's rows in pandas costs a data frame for each observation time."""
+    monkeypatch.setattr(pd.DataFrame, "groupby", lambda *_, **__: pytest.fail("a data frame for each time"))
+    frame = lambda *rows: pd.DataFrame(rows, columns=["_us", "value", "value_in_use"])
+    key, kept = ("s", "a"), _State()
+
+    def changed(*frames):
+        return [(r.value, r.value_in_use, r.changedate.value // 1000)
+                for out in state._changes(key, iter(frames), kept) for r in out.itertuples()]
+
+    # Out of order over two frames, with copies, missing values and two payloads at one time.
+    assert changed(frame((3, "2", "2"), (1, None, "1"), (1, None, "1")), frame((2, None, "1"), (3, None, "1"), (3, "2", "2"))) == [
+        (None, "1", 1), ("2", "2", 3)]
+    # More rows of the newest time, an older row, then a payload that left and one that stayed.
+    assert changed(frame((3, "3", None), (2, "9", "9"))) == [("3", None, 3)]
+    assert changed(frame()) == [] and kept.get[0] == 3
+    assert changed(frame((4, "2", "2"), (5, "3", None))) == [("3", None, 5)]
+
+
 @pytest.mark.parametrize("merge_every", [1, 2, 3, 100])
 def test_publish_latest_with_restart(spark, tmp_path, merge_every):
     landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
