@@ -113,6 +113,19 @@ def test_number_log_lines_equals_plain_window(spark):
     assert got.count() == want.count()
 
 
+def test_number_log_lines_with_missing_values_and_old_times(spark):
+    noon, old = T(2026, 1, 1, 12, 0, 0, 500000), T(1969, 12, 31, 23, 59, 59, 900000)
+    rows = [("s", noon, "b", 1, "x"), ("s", noon, None, None, "x"), ("s", noon, None, None, "x"), ("s", noon, "b", 1, None),
+            (None, noon, "a", 1, "x"), ("s", old, "a", 2, "x"), ("s", T(1970, 1, 1), "a", 3, "x")]
+    df = spark.createDataFrame(rows, "server string, log_date timestamp_ntz, file_name string, "
+                                     "line_no bigint, log_text string").withColumn("process_info", F.lit("p"))
+    got = [(r.log_date, r.line_no, r.log_text, r.line_number) for r in security.number_log_lines(df).collect()]
+    # A line without a server has no number; missing values come first.
+    assert sorted(got, key=lambda r: (r[0], r[3])) == [
+        (old, 2, "x", 1), (T(1970, 1, 1), 3, "x", 1),
+        (noon, None, "x", 1), (noon, None, "x", 2), (noon, 1, None, 3), (noon, 1, "x", 4)]
+
+
 def test_orphaned_user_rules(spark):
     sid = bytes.fromhex
     principals = spark.createDataFrame([

@@ -58,3 +58,7 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<server:string,line:string>" in plan
     plan = _plan(backups.daily_backup_volume(spark, sf001))
     assert "physical_device_name" not in plan
+    # Numbering counts the lines of each second without moving their text.
+    plan = _plan(security.number_log_lines(spark, sf001))
+    assert "ReadSchema: struct<server:string,line:string>" in plan
+    assert sum("Exchange hashpartitioning" in line and "log_text" in line for line in plan.splitlines()) == 1
