logins_after_failures: read the log once and find logins with one pattern

Symptom: The query used 1,368 seconds of JVM CPU per GB of error log; nearly all of it went to its two scans of the log.
Evidence: Successes were counted per day in a second branch that parsed every line again. Each scan also cut the message out of the line several times, as its filters referred to it several times.
Fix: Series of failures are closed within each day by windows, and only what may go on to another day is joined up over the days, so the second branch and the join are gone. One pattern now finds logins that name a user.
Effect: at 1 GB of input CPU 738 -> 376 s, shuffle 0.87 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.24 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 289 -> 252 MB; at 6 GB of input CPU 3177 -> 1241 s, shuffle 5.32 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 1.42 GB, longest task 49 -> 27 s, peak JVM execution memory of a task 856 -> 839 MB; with hot keys, at 1 GB of input CPU 741 -> 347 s, shuffle 0.87 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.24 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 289 -> 252 MB.

@@ -25,6 +25,9 @@ PARSED_LOG_CONF = "fleetops.parsed_errorlog"
 #: An integrity check in the log: the database's name, then the result.
 CHECKDB_PATTERN = r"(?is)^CHECKDB for database '(.*)' finished (.*)$"
 
+#: A failed or successful login that names its user in quotes.
+LOGIN_PATTERN = r"(?i)^login (failed|succeeded) for user[^']*'[^']*'"
+
 #: Columns of the typed log records.
 PARSED_LOG = schema("server string, file_name string, line_no bigint, log_date timestamp_ntz, "
                     "process_info string, log_text string")
@@ -203,36 +206,39 @@ def logins_after_failures(spark: SparkSession, root: str, threshold: int = 5) ->
     same login since its previous success: the mark of a guessed password.
 
     Each event counts once.  Failures at the very time of a success belong to
-    the next one.  Successes are numbered by running counts within a day on
-    top of a running count of days, so a login under attack is not one task.
+    the next one.  Series are closed within a day first.  Only what may go on
+    from one day to another, two rows per login and day at most, is then
+    joined up over the days, so a login under attack is not one task.
     """
-    text = F.lower("log_text")
-    failed, succeeded = text.startswith("login failed for user"), text.startswith("login succeeded for user")
-    times = (parsed_log(spark, root).where(failed | succeeded)
-             .select("server", "log_date", "process_info", "log_text").distinct()
-             .withColumn("login_name", quoted_text("log_text")).where("login_name is not null")
-             .groupBy("server", "login_name", F.to_date("log_date").alias("_day"), "log_date")
-             .agg(F.count_if(failed).alias("_failed"), F.max(succeeded.cast("int")).alias("_success")))
+    # One pattern finds the events: each reference to the text in a filter cuts it out of the line anew.
+    events = (parsed_log(spark, root).where(F.col("server").isNotNull() & F.col("log_text").rlike(LOGIN_PATTERN))
+              .select("server", "log_date", "process_info", "log_text").distinct())
+    failed = F.lower("log_text").startswith("login failed")
     login = ["server", "login_name"]
-    earlier_days = Window.partitionBy(*login).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = (times.groupBy(*login, "_day").agg(F.sum("_success").alias("_n"))
-            .select(*login, "_day", F.coalesce(F.sum("_n").over(earlier_days), F.lit(0)).alias("_before")))
-    so_far = Window.partitionBy(*login, "_day").orderBy("log_date").rowsBetween(Window.unboundedPreceding, 0)
-    number = F.col("_before") + F.sum("_success").over(so_far)
-    # A success closes the series of its number; failures count for the next one.
-    marks = times.join(days, [*login, "_day"]).withColumn("_number", number)
+    times = (events.groupBy("server", quoted_text("log_text").alias("login_name"), F.to_date("log_date").alias("_day"), "log_date")
+             .agg(F.count_if(failed).alias("_failed"), F.max(F.when(~failed, F.col("log_date"))).alias("_success")))
+    day = Window.partitionBy(*login, "_day")
+    later = day.orderBy(F.desc("log_date")).rowsBetween(Window.unboundedPreceding, -1)
+    marks = (times.withColumn("_next", F.last("_success", ignorenulls=True).over(later))
+             .withColumn("_first", F.min("_success").over(day)))
+    # A success closes its series; failures count for the next one.
     part = F.explode(F.array(
-        F.struct((F.col("_number") + 1).alias("series"), F.col("_failed").alias("failures"),
-                 F.when(F.col("_failed") > 0, F.col("log_date")).alias("failed_at"),
-                 F.lit(None).cast("timestamp_ntz").alias("succeeded_at")),
-        F.struct(F.col("_number").alias("series"), F.lit(0).cast("bigint").alias("failures"),
-                 F.lit(None).cast("timestamp_ntz").alias("failed_at"),
-                 F.when(F.col("_success") == 1, F.col("log_date")).alias("succeeded_at"))))
-    return (marks.select(*login, part.alias("p")).groupBy(*login, "p.series")
-            .agg(F.max("p.succeeded_at").alias("succeeded_at"), F.sum("p.failures").alias("failures"),
-                 F.min("p.failed_at").alias("first_failure"))
+        F.struct(F.col("_next").alias("succeeded_at"), F.col("_failed").alias("failures"),
+                 F.when(F.col("_failed") > 0, F.col("log_date")).alias("failed_at")),
+        F.struct(F.col("_success").alias("succeeded_at"), F.lit(0).cast("bigint").alias("failures"),
+                 F.lit(None).cast("timestamp_ntz").alias("failed_at"))))
+    totals = [F.sum("failures").alias("failures"), F.min("failed_at").alias("failed_at")]
+    # A series that began after the day's first success is whole already.
+    whole = F.when(F.col("succeeded_at") > F.col("_first"), F.col("succeeded_at"))
+    series = (marks.select(*login, "_day", "_first", part.alias("p")).select(*login, "_day", "_first", "p.*")
+              .groupBy(*login, "_day", "succeeded_at", whole.alias("_whole")).agg(*totals)
+              .where(F.col("_whole").isNull() | (F.col("failures") >= threshold)))
+    later_days = (Window.partitionBy(*login, "_whole").orderBy(F.desc("_day"), F.asc_nulls_first("succeeded_at"))
+                  .rowsBetween(Window.unboundedPreceding, 0))
+    return (series.withColumn("succeeded_at", F.last("succeeded_at", ignorenulls=True).over(later_days))
+            .groupBy(*login, "_whole", "succeeded_at").agg(*totals)
             .where(F.col("succeeded_at").isNotNull() & (F.col("failures") >= threshold))
-            .select(*login, "succeeded_at", "failures", "first_failure"))
+            .select(*login, "succeeded_at", "failures", F.col("failed_at").alias("first_failure")))
 
 
 def top_failed_login_clients(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

@@ -62,3 +62,8 @@ def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(security.number_log_lines(spark, sf001))
     assert "ReadSchema: struct<server:string,line:string>" in plan
     assert sum("Exchange hashpartitioning" in line and "log_text" in line for line in plan.splitlines()) == 1
+
+
+def test_logins_after_failures_reads_the_log_once(spark, sf001):
+    plan = _plan(security.logins_after_failures(spark, sf001))
+    assert plan.count("FileScan") == 1 and "Join" not in plan

@@ -67,6 +67,34 @@ def test_number_log_lines_spreads_large_groups_of_copies(spark):
         assert got == sorted(want), chunk
 
 
+def test_logins_after_failures_follows_series_over_days(spark, tmp_path):
+    # Made-up log lines.
+    import datetime as dt
+
+    from fleetops.sources.schemas import TABLES
+
+    def lines(server, user, *marks):
+        """A mark is a day, an hour and F, a failure, or S, a success."""
+        for day, hour, kind in marks:
+            at = dt.datetime(2026, 11, day, hour)
+            text = f"Login {'FAILED' if kind == 'F' else 'succeeded'} for user {user}."
+            yield (server, "ERRORLOG", 1, f"{at:%Y-%m-%d %H:%M:%S}.00 Logon        {text}", at)
+
+    rows = [
+        # Failures of three days; the third has no success, and the last success no failure on its day.
+        *lines("s", "'a'", (1, 1, "F"), (1, 2, "S"), (1, 3, "F"), (1, 4, "F"), (2, 1, "F"), (4, 1, "S"), (4, 2, "S")),
+        # A whole series within a day, of which one failure came with the success before; then one too short.
+        *lines("s", "'b'", (1, 1, "S"), (1, 1, "F"), (1, 2, "F"), (1, 3, "F"), (1, 4, "S"), (1, 5, "F"), (2, 1, "F"), (2, 2, "S")),
+        # No success afterwards, no name, an unfinished name, no server.
+        *lines("s", "'c'", (1, 1, "F"), (1, 2, "F"), (1, 3, "F")),
+        *[line for server, user in (("s", "x"), ("s", "'x"), (None, "'a'"))
+          for line in lines(server, user, (1, 1, "F"), (1, 2, "F"), (1, 3, "F"), (1, 4, "S"))]]
+    spark.createDataFrame(rows * 2, TABLES["errorlog_lines"]).write.parquet(str(tmp_path / "errorlog_lines.parquet"))
+    got = sorted(tuple(r) for r in security.logins_after_failures(spark, str(tmp_path), threshold=3).collect())
+    at = lambda day, hour: dt.datetime(2026, 11, day, hour)
+    assert got == [("s", "a", at(4, 1), 3, at(1, 3)), ("s", "b", at(1, 4), 3, at(1, 1))]
+
+
 def test_peak_failed_logins_takes_the_earliest_window_on_a_tie(spark, tmp_path):
     # Made-up error-log lines: two ten-minute windows with two failures each,
     # one with a single failure, a repeated line and a line that is no failure.
